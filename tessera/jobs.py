@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import adoption
+from tessera.operators import adoption, capacity, checks, traffic
 from tessera.sources.scan import Tables
 
 
@@ -74,3 +74,102 @@ def agreement_first_token(spark: SparkSession, root: str) -> DataFrame:
 def first_token_delay(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return adoption.first_token_delay(t.agreement, t.tenant, t.token_audit)
+
+
+# ---------------------------------------------------------------- traffic
+
+def endpoint_latency(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.endpoint_latency(Tables(spark, root).request_audit)
+
+
+def endpoint_latency_daily_average(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.endpoint_latency_daily_average(Tables(spark, root).request_audit)
+
+
+def client_ip_spans(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return traffic.client_ip_spans(t.request_audit, t.token_audit)
+
+
+def client_source_ips(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return traffic.client_source_ips(t.request_audit, t.token_audit, t.client, t.tenant)
+
+
+def auth_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return traffic.auth_calls_per_minute(t.request_audit, t.client, t.tenant)
+
+
+def auth_recent_calls(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.auth_recent_calls(auth_calls_per_minute(spark, root))
+
+
+def auth_recent_calls_half_open(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.auth_recent_calls(auth_calls_per_minute(spark, root), include_current=False)
+
+
+def unmatched_request_spans(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.unmatched_request_spans(Tables(spark, root).request_audit)
+
+
+def approx_distinct_callers_by_service_day(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.approx_distinct_callers_by_service_day(Tables(spark, root).request_audit)
+
+
+def approx_auth_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.approx_auth_latency_quantiles(Tables(spark, root).request_audit)
+
+
+# ---------------------------------------------------------------- token-call checks
+
+def correlation_fanout(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.correlation_fanout(t.token_audit, t.request_audit)
+
+
+def token_call_checks(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.token_call_checks(t.token_audit, t.request_audit)
+
+
+def token_call_checks_strict(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.token_call_checks(t.token_audit, t.request_audit, strict=True)
+
+
+def auth_calls_without_token(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return checks.auth_calls_without_token(t.request_audit, t.token_audit)
+
+
+# ---------------------------------------------------------------- capacity
+
+def _booking_tables(spark: SparkSession, root: str) -> tuple:
+    t = Tables(spark, root)
+    return (t.eservice_descriptor, t.eservice, t.agreement, t.purpose, t.purpose_version, t.tenant)
+
+
+def quota_bookings(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.quota_bookings(*_booking_tables(spark, root))
+
+
+def overbooking_by_service(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.overbooking_by_service(*_booking_tables(spark, root))
+
+
+def overbooking_by_service_consumer(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.overbooking_by_service_consumer(*_booking_tables(spark, root))
+
+
+def overbooking_descriptor_match(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.overbooking_descriptor_match(*_booking_tables(spark, root))
+
+
+def purpose_daily_usage_over_quota(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return capacity.purpose_daily_usage_over_quota(t.token_audit, t.purpose_version)
+
+
+def eservice_daily_token_traffic(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.eservice_daily_token_traffic(Tables(spark, root).token_audit)
