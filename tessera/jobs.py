@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import adoption, capacity, checks, traffic
+from tessera.operators import adoption, capacity, checks, entities, quality, traffic
 from tessera.sources.scan import Tables
 
 
@@ -173,3 +173,41 @@ def purpose_daily_usage_over_quota(spark: SparkSession, root: str) -> DataFrame:
 
 def eservice_daily_token_traffic(spark: SparkSession, root: str) -> DataFrame:
     return capacity.eservice_daily_token_traffic(Tables(spark, root).token_audit)
+
+
+# ---------------------------------------------------------------- entities
+
+def agreement_event_upsert(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return entities.agreement_event_upsert(t.agreement, t.agreement_event)
+
+
+def agreement_state_transitions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return entities.agreement_state_transitions(t.agreement, t.agreement_event)
+
+
+def agreement_stamp_flatten(spark: SparkSession, root: str) -> DataFrame:
+    return entities.agreement_stamp_flatten(Tables(spark, root).agreement)
+
+
+def agreement_stamp_cascade(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return entities.agreement_stamp_cascade(t.agreement, t.agreement_event)
+
+
+# ---------------------------------------------------------------- quality
+
+def read_model_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.reconcile(entities.agreement_event_upsert(t.agreement, t.agreement_event), t.agreement)
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    names = set(quality.PRIMARY_KEY_TABLES) | {n for n, _, _ in quality.FOREIGN_KEYS}
+    return quality.constraint_violations({n: getattr(t, n) for n in sorted(names)})
+
+
+def tenant_namesakes(spark: SparkSession, root: str) -> DataFrame:
+    return quality.tenant_namesakes(Tables(spark, root).tenant)
