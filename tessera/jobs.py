@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions import utc_date_of_ms
 from tessera.operators import adoption, capacity, checks, entities, quality, traffic
-from tessera.sources.scan import Tables
+from tessera.session import run_dir
+from tessera.sources import archive, request_audit, token_audit
+from tessera.sources.scan import Tables, read_table
 
 
 # ---------------------------------------------------------------- adoption
@@ -211,3 +214,86 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
 
 def tenant_namesakes(spark: SparkSession, root: str) -> DataFrame:
     return quality.tenant_namesakes(Tables(spark, root).tenant)
+
+
+# ---------------------------------------------------------------- request-audit load
+
+def _loaded_request_store(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    store = run_dir(spark, "request-audit")
+    added = request_audit.load_request_audit(spark, Tables(spark, root).request_audit, store)
+    return store, added
+
+
+def request_audit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _loaded_request_store(spark, root)[1]
+
+
+def begin_request_rows(spark: SparkSession, root: str) -> DataFrame:
+    return request_audit.read_audit_table(spark, _loaded_request_store(spark, root)[0], "begin")
+
+
+def end_request_rows(spark: SparkSession, root: str) -> DataFrame:
+    return request_audit.read_audit_table(spark, _loaded_request_store(spark, root)[0], "end")
+
+
+def session_exchange_end_rows(spark: SparkSession, root: str) -> DataFrame:
+    store = _loaded_request_store(spark, root)[0]
+    return request_audit.read_audit_table(spark, store, "session_exchange_end")
+
+
+def auth_server_end_rows(spark: SparkSession, root: str) -> DataFrame:
+    store = _loaded_request_store(spark, root)[0]
+    return request_audit.read_audit_table(spark, store, "auth_server_end")
+
+
+def request_audit_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return request_audit.read_rejects(spark, _loaded_request_store(spark, root)[0])
+
+
+def audit_archive(spark: SparkSession, root: str) -> DataFrame:
+    path = run_dir(spark, "audit-archive")
+    archive.write_audit_archive(Tables(spark, root).request_audit, path)
+    return archive.read_audit_archive(spark, path)
+
+
+# ---------------------------------------------------------------- token-audit load
+
+def _loaded_token_store(spark: SparkSession, root: str) -> tuple[str, DataFrame]:
+    store = run_dir(spark, "token-audit")
+    added = token_audit.load_token_audit(spark, Tables(spark, root).token_audit, store)
+    return store, added
+
+
+def token_audit_ingest(spark: SparkSession, root: str) -> DataFrame:
+    return _loaded_token_store(spark, root)[1]
+
+
+def client_assertion_rows(spark: SparkSession, root: str) -> DataFrame:
+    return token_audit.read_table(spark, _loaded_token_store(spark, root)[0], "client_assertion")
+
+
+def dpop_proof_rows(spark: SparkSession, root: str) -> DataFrame:
+    return token_audit.read_table(spark, _loaded_token_store(spark, root)[0], "dpop")
+
+
+def token_audit_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return token_audit.read_table(spark, _loaded_token_store(spark, root)[0], token_audit.QUARANTINE)
+
+
+def token_schema_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return token_audit.schema_backfill(Tables(spark, root).token_audit)
+
+
+def late_token_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    return token_audit.late_token_deliveries(Tables(spark, root).token_audit)
+
+
+def bulk_load(spark: SparkSession, root: str) -> DataFrame:
+    path = run_dir(spark, "bulk-load")
+    rows = token_audit.token_rows(token_audit.earliest_deliveries(Tables(spark, root).token_audit))
+    archive.bulk_write(rows.withColumn("issue_date", utc_date_of_ms("issued_at")), path, "issue_date")
+    return spark.read.parquet(path).select(*rows.columns, "issue_date")
+
+
+def typed_table_scan(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "purpose_version")
