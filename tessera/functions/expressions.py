@@ -51,7 +51,7 @@ def ntz_from_epoch_seconds(secs) -> Column:
 
 def epoch_seconds_of_ntz(ts) -> Column:
     """A wall-clock timestamp read as UTC, in epoch seconds with fraction."""
-    return F.timestampdiff("MICROSECOND", epoch_ntz(), _col(ts)).cast("double") / F.lit(1e6)
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), _col(ts)).cast("double") / F.lit(1e6)
 
 
 def rome_date_parts(ms) -> list[Column]:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import utc_date_of_ms
 from tessera.operators import adoption, capacity, checks, entities, quality, traffic
-from tessera.session import run_dir
+from tessera.plans import lineage
+from tessera.session import run_dir, shared_dir
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import Tables, read_table
 
@@ -297,3 +298,21 @@ def bulk_load(spark: SparkSession, root: str) -> DataFrame:
 
 def typed_table_scan(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "purpose_version")
+
+
+# ---------------------------------------------------------------- refresh bookkeeping
+
+def last_successful_refresh(spark: SparkSession, root: str) -> DataFrame:
+    path = run_dir(spark, "last-refresh")
+    lineage.last_successful_refresh(Tables(spark, root).mv_refresh_history).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def refresh_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    return lineage.refresh_duration_stats(Tables(spark, root).mv_refresh_history)
+
+
+def stale_lineage(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    shared_dir(spark)
+    return lineage.stale_lineage(t.mv_catalog, t.mv_refresh_history)
