@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import utc_date_of_ms
 from tessera.operators import adoption, capacity, checks, entities, quality, traffic
-from tessera.plans import lineage
+from tessera.plans import lineage, refresh
 from tessera.session import run_dir, shared_dir
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import Tables, read_table
@@ -316,3 +316,7 @@ def stale_lineage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     shared_dir(spark)
     return lineage.stale_lineage(t.mv_catalog, t.mv_refresh_history)
+
+
+def report_full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.refresh_all(spark, Tables(spark, root), run_dir(spark, "reports"))

@@ -98,3 +98,18 @@ def test_typed_scan_fails_on_mismatch(spark, scratch_dir):
 def test_typed_scan_reads_declared_schema(spark, sf001):
     df = read_table(spark, sf001, "purpose_version")
     assert df.schema.simpleString() == schema("purpose_version").simpleString()
+
+
+def test_full_refresh_twice_gives_same_rows(spark, sf001, scratch_dir):
+    from tessera.plans import lineage, refresh
+    target = os.path.join(scratch_dir, "reports")
+    tables = Tables(spark, sf001)
+    first = {r.report_name: r.row_count for r in refresh.refresh_all(spark, tables, target).collect()}
+    stored = {n: spark_rows(refresh.read_report(spark, target, n)) for n in refresh.PUBLISHED}
+    second = {r.report_name: r.row_count for r in refresh.refresh_all(spark, tables, target).collect()}
+    assert first == second and set(first) == set(refresh.PUBLISHED)
+    for n in refresh.PUBLISHED:
+        assert spark_rows(refresh.read_report(spark, target, n)) == stored[n]
+    log = refresh.read_run_log(spark, target)
+    assert log.count() == 2 * len(refresh.PUBLISHED)
+    assert lineage.last_successful_refresh(log).count() == len(refresh.PUBLISHED)
