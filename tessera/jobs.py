@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import utc_date_of_ms
 from tessera.operators import adoption, capacity, checks, entities, quality, traffic
-from tessera.plans import lineage, refresh
+from tessera.plans import incremental, lineage, refresh
 from tessera.session import run_dir, shared_dir
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import Tables, read_table
@@ -320,3 +320,14 @@ def stale_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 def report_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_all(spark, Tables(spark, root), run_dir(spark, "reports"))
+
+
+def changed_group_recompute(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    path = run_dir(spark, "unused-services")
+    adoption.unused_services_by_producer(t.eservice, t.tenant, t.token_audit, t.agreement) \
+        .write.parquet(path)
+    stored = spark.read.parquet(path)
+    new_agreement = entities.agreement_event_upsert(t.agreement, t.agreement_event)
+    return incremental.recompute_changed_groups(stored, t.eservice, t.tenant, t.token_audit,
+                                                t.agreement, new_agreement)

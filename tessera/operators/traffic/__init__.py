@@ -120,8 +120,12 @@ def auth_call_slots(request_audit: DataFrame) -> DataFrame:
     This is the mergeable grain: sums and counts per slot and client id can be
     folded batch by batch, and names are attached only afterwards.
     """
-    calls = auth_calls(request_audit, "client_id", "timestamp", "execution_time_ms",
-                       "http_response_status")
+    return slots_of_calls(auth_calls(request_audit, "client_id", "timestamp", "execution_time_ms",
+                                     "http_response_status"))
+
+
+def slots_of_calls(calls: DataFrame) -> DataFrame:
+    """Aggregate distinct authorization calls per (minute of start, client id)."""
     start = F.col("timestamp") - F.col("execution_time_ms")
     return (calls.groupBy(minute_slot_epoch(start).alias(SLOT), "client_id")
             .agg(*_measures(F.col("http_response_status"), F.col("execution_time_ms"))))
@@ -213,6 +217,6 @@ def approx_auth_latency_quantiles(request_audit: DataFrame, accuracy: int = 1000
 __all__ = [
     "SLOT", "MEASURES", "endpoint_latency", "endpoint_latency_daily_average",
     "latency_daily_average_of", "client_ip_spans", "client_source_ips", "auth_call_slots",
-    "name_call_slots", "auth_calls_per_minute", "auth_recent_calls", "unmatched_request_spans",
+    "name_call_slots", "slots_of_calls", "auth_calls_per_minute", "auth_recent_calls", "unmatched_request_spans",
     "approx_distinct_callers_by_service_day", "approx_auth_latency_quantiles",
 ]
