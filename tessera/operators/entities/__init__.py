@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.sources.schemas import AGREEMENT_COLUMNS
+from tessera.sources.schemas import AGREEMENT_COLUMNS, schema
 
 DELETED_EVENT = "agreement.deleted"
 
@@ -51,14 +51,29 @@ def _winner_key() -> Column:
                     (-F.coalesce(F.col("seq_offset"), F.lit(0))).alias("o"))
 
 
-def agreement_event_upsert(agreement: DataFrame, agreement_event: DataFrame) -> DataFrame:
-    """Final agreement table after applying snapshot events; one row per id."""
+def keyed_snapshots(agreement: DataFrame | None, agreement_event: DataFrame) -> DataFrame:
+    """Each snapshot as ``(id, w)`` where ``w`` is (ordering key, row): the unit of merging."""
     cols = AGREEMENT_COLUMNS + ["stamps"]
+    if agreement is None:
+        agreement = agreement_event.sparkSession.createDataFrame([], schema("agreement"))
     seq = snapshot_sequence(agreement, agreement_event)
-    best = (seq.groupBy("id")
-            .agg(F.max(F.struct(_winner_key().alias("k"),
-                                F.struct(*[F.col(c) for c in cols]).alias("row"))).alias("w")))
-    return best.select(*[F.col("w.row")[c].alias(c) for c in cols])
+    return seq.select("id", F.struct(_winner_key().alias("k"),
+                                     F.struct(*[F.col(c) for c in cols]).alias("row")).alias("w"))
+
+
+def merge_keyed(keyed: DataFrame) -> DataFrame:
+    """The winning snapshot per id; associative, so states and batches merge in any order."""
+    return keyed.groupBy("id").agg(F.max("w").alias("w"))
+
+
+def unkey(keyed: DataFrame) -> DataFrame:
+    """Agreement table rows from merged ``(id, w)`` snapshots."""
+    return keyed.select(*[F.col("w.row")[c].alias(c) for c in AGREEMENT_COLUMNS + ["stamps"]])
+
+
+def agreement_event_upsert(agreement: DataFrame, agreement_event: DataFrame) -> DataFrame:
+    """Final agreement table after applying snapshot events; one row per id."""
+    return unkey(merge_keyed(keyed_snapshots(agreement, agreement_event)))
 
 
 def applied_snapshots(agreement: DataFrame, agreement_event: DataFrame) -> DataFrame:

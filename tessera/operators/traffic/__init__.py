@@ -99,7 +99,7 @@ def client_source_ips(request_audit: DataFrame, token_audit: DataFrame, client:
 
 # ---------------------------------------------------------------- call volumes
 
-def _measures(status: F.Column, elapsed: F.Column) -> list[F.Column]:
+def call_measures(status: F.Column, elapsed: F.Column) -> list[F.Column]:
     def when(d):
         return status_starts(status, d)
     zero = F.lit(0).cast("long")
@@ -128,7 +128,7 @@ def slots_of_calls(calls: DataFrame) -> DataFrame:
     """Aggregate distinct authorization calls per (minute of start, client id)."""
     start = F.col("timestamp") - F.col("execution_time_ms")
     return (calls.groupBy(minute_slot_epoch(start).alias(SLOT), "client_id")
-            .agg(*_measures(F.col("http_response_status"), F.col("execution_time_ms"))))
+            .agg(*call_measures(F.col("http_response_status"), F.col("execution_time_ms"))))
 
 
 def name_call_slots(slots: DataFrame, client: DataFrame, tenant: DataFrame) -> DataFrame:
@@ -217,6 +217,6 @@ def approx_auth_latency_quantiles(request_audit: DataFrame, accuracy: int = 1000
 __all__ = [
     "SLOT", "MEASURES", "endpoint_latency", "endpoint_latency_daily_average",
     "latency_daily_average_of", "client_ip_spans", "client_source_ips", "auth_call_slots",
-    "name_call_slots", "slots_of_calls", "auth_calls_per_minute", "auth_recent_calls", "unmatched_request_spans",
+    "name_call_slots", "slots_of_calls", "call_measures", "auth_calls_per_minute", "auth_recent_calls", "unmatched_request_spans",
     "approx_distinct_callers_by_service_day", "approx_auth_latency_quantiles",
 ]

@@ -34,7 +34,8 @@ _COMMON = ["correlation_id", "span_id", "service", "service_version", "endpoint"
            "amazon_trace_id"]
 _END = ["organization_id", "http_response_status", "execution_time_ms", "timestamp_tz"]
 
-# Columns of each audit table, in table order.
+# Columns of each audit table, in table order.  Every table stores all message
+# columns; these are the ones it exposes.
 TABLE_COLUMNS = {
     "begin": _COMMON + ["timestamp_tz"],
     "end": _COMMON + _END + ["user_id"],
@@ -42,6 +43,7 @@ TABLE_COLUMNS = {
     "auth_server_end": _COMMON + _END + ["client_id", "client_kind"],
 }
 TARGETS = list(TABLE_COLUMNS)
+STORED_COLUMNS = MESSAGE_COLUMNS + ["timestamp_tz"]
 QUARANTINE = "rejects"
 PARTITION = "day"
 KEY = ["span_id", "phase"]
@@ -94,7 +96,7 @@ def stored_schema(target: str) -> StructType:
     """Declared schema of a stored audit table, partition column last."""
     types = dict(f.split(" ") for f in REQUEST_AUDIT_COLUMNS.split(", "))
     types.update(timestamp_tz="timestamp", reason="string")
-    cols = TABLE_COLUMNS[target] + [PARTITION] if target in TABLE_COLUMNS else MESSAGE_COLUMNS + ["reason"]
+    cols = STORED_COLUMNS + [PARTITION] if target in TABLE_COLUMNS else MESSAGE_COLUMNS + ["reason"]
     ddl = ", ".join(f"`{c}` {'date' if c == PARTITION else types[c]}" for c in cols)
     return StructType.fromDDL(ddl)
 
@@ -135,7 +137,7 @@ def load_request_audit(spark: SparkSession, messages: DataFrame, store: str) ->
         routed = routed.join(known, [PARTITION] + KEY, "left_anti")
     new = routed.checkpoint(eager=True)
     for target in TARGETS:
-        (new.filter(F.col("target") == target).select(*TABLE_COLUMNS[target], PARTITION)
+        (new.filter(F.col("target") == target).select(*STORED_COLUMNS, PARTITION)
          .write.mode("append").partitionBy(PARTITION).parquet(os.path.join(store, target)))
     rejects = rejected_messages(messages)
     old = _read_or_none(spark, os.path.join(store, QUARANTINE), QUARANTINE)
@@ -161,3 +163,19 @@ def read_rejects(spark: SparkSession, store: str) -> DataFrame:
     if df is None:
         df = spark.createDataFrame([], stored_schema(QUARANTINE))
     return df.select(*MESSAGE_COLUMNS, "reason")
+
+
+def read_loaded(spark: SparkSession, store: str) -> DataFrame:
+    """Every stored message with its target table and all message columns."""
+    parts = [request_audit_part(spark, store, t) for t in TARGETS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def request_audit_part(spark: SparkSession, store: str, target: str) -> DataFrame:
+    df = _read_or_none(spark, os.path.join(store, target), target)
+    if df is None:
+        df = spark.createDataFrame([], stored_schema(target))
+    return df.select(F.lit(target).alias("target"), *STORED_COLUMNS)
