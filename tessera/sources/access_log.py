@@ -100,3 +100,23 @@ def access_log_rejects(parsed: DataFrame) -> DataFrame:
 def read_log_files(spark, path: str) -> DataFrame:
     """Log files (plain or gzip-compressed text), one line per row, split across tasks."""
     return spark.read.text(path)
+
+
+def load_access_log(spark, files: str, store: str) -> None:
+    """Parse log files once and store valid rows and rejects together, split by outcome.
+
+    One pass over the files writes ``<store>/accepted=true`` (table rows) and
+    ``<store>/accepted=false`` (lines with their reason).
+    """
+    parsed = parse_access_log(read_log_files(spark, files))
+    (parsed.withColumn("accepted", F.col("reason").isNull())
+     .write.mode("append").partitionBy("accepted").parquet(store))
+
+
+def stored_access_log(spark, store: str) -> DataFrame:
+    """The stored access-log table rows."""
+    return spark.read.parquet(store).filter(F.col("accepted").cast("boolean")).select(*COLUMNS)
+
+
+def stored_access_log_rejects(spark, store: str) -> DataFrame:
+    return spark.read.parquet(store).filter(~F.col("accepted").cast("boolean")).select("line", "reason")
