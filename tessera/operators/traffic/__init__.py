@@ -193,10 +193,14 @@ def unmatched_request_spans(request_audit: DataFrame) -> DataFrame:
 def approx_distinct_callers_by_service_day(request_audit: DataFrame,
                                            relative_sd: float = 0.01) -> DataFrame:
     """Requests and an HLL++ estimate of distinct calling organisations per day and service."""
-    rows = request_audit.filter((F.col("phase") == END) & F.col("timestamp").isNotNull()
-                                & F.col("organization_id").isNotNull())
+    # One row per request first, so each task keeps one sketch per (day, service),
+    # not one per request as a distinct count next to the sketch would.
+    rows = (request_audit.filter((F.col("phase") == END) & F.col("timestamp").isNotNull()
+                                 & F.col("organization_id").isNotNull())
+            .select("span_id", "timestamp", "service", "organization_id")
+            .dropDuplicates(["span_id"]))
     return (rows.groupBy(utc_date_of_ms("timestamp").alias("day"), "service")
-            .agg(F.count_distinct("span_id").alias("requests"),
+            .agg(F.count(F.lit(1)).alias("requests"),
                  F.approx_count_distinct("organization_id", relative_sd).cast("double")
                  .alias("approx_distinct_callers")))
 
