@@ -15,7 +15,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions import ms_to_timestamp, utc_date_of_ms
@@ -45,6 +45,7 @@ TABLE_COLUMNS = {
 TARGETS = list(TABLE_COLUMNS)
 STORED_COLUMNS = MESSAGE_COLUMNS + ["timestamp_tz"]
 QUARANTINE = "rejects"
+AUDIT = "audit"
 PARTITION = "day"
 KEY = ["span_id", "phase"]
 
@@ -93,7 +94,7 @@ def table_rows(routed: DataFrame, target: str) -> DataFrame:
 
 
 def stored_schema(target: str) -> StructType:
-    """Declared schema of a stored audit table, partition column last."""
+    """Declared schema of a stored audit table (partition column last) or of the rejects."""
     types = dict(f.split(" ") for f in REQUEST_AUDIT_COLUMNS.split(", "))
     types.update(timestamp_tz="timestamp", reason="string")
     cols = STORED_COLUMNS + [PARTITION] if target in TABLE_COLUMNS else MESSAGE_COLUMNS + ["reason"]
@@ -101,57 +102,62 @@ def stored_schema(target: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
-def _read_or_none(spark: SparkSession, path: str, target: str) -> DataFrame | None:
+def _tables_schema() -> StructType:
+    """Schema of the audit folder holding all four tables, ``target`` first."""
+    return StructType([StructField("target", StringType())] + stored_schema("begin").fields)
+
+
+def _read_or_none(spark: SparkSession, path: str, declared: StructType) -> DataFrame | None:
     try:
-        return spark.read.schema(stored_schema(target)).parquet(path)
+        return spark.read.schema(declared).parquet(path)
     except AnalysisException:
         return None
 
 
+def table_path(store: str, target: str) -> str:
+    """Folder of one audit table: a ``target=`` partition of the store's audit folder."""
+    return os.path.join(store, AUDIT, f"target={target}")
+
+
 def stored_keys(spark: SparkSession, store: str) -> DataFrame | None:
     """(day, span_id, phase) of every message already in the four tables."""
-    parts = []
-    for target in TARGETS:
-        df = _read_or_none(spark, os.path.join(store, target), target)
-        if df is not None:
-            parts.append(df.select(PARTITION, *KEY))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    df = _read_or_none(spark, os.path.join(store, AUDIT), _tables_schema())
+    return None if df is None else df.select(PARTITION, *KEY)
 
 
 def load_request_audit(spark: SparkSession, messages: DataFrame, store: str) -> DataFrame:
     """Append one batch of messages to the audit tables under ``store``.
 
     Returns the rows this batch added (target, message columns, timestamp_tz).
-    The new rows are checkpointed once (a reliable checkpoint in the shared
-    folder), then every table is written from that copy, so the batch is not
-    decoded four times and a rerun after a failure skips what was written.
+    The batch is deduplicated and classified once; the messages not yet
+    stored (valid ones already stored are removed, rejects are kept) are
+    checkpointed reliably to the shared folder, and both writes read that
+    copy: the four tables in one job partitioned by table and day, the
+    rejects in another.  A rerun after a failure skips what was written.
     """
-    routed = routed_messages(messages).withColumn(PARTITION, utc_date_of_ms("timestamp"))
+    classified = (classify(messages)
+                  .withColumn("timestamp_tz", ms_to_timestamp("timestamp"))
+                  .withColumn(PARTITION, utc_date_of_ms("timestamp")))
     known = stored_keys(spark, store)
     if known is not None:
-        routed = routed.join(known, [PARTITION] + KEY, "left_anti")
-    new = routed.checkpoint(eager=True)
-    for target in TARGETS:
-        (new.filter(F.col("target") == target).select(*STORED_COLUMNS, PARTITION)
-         .write.mode("append").partitionBy(PARTITION).parquet(os.path.join(store, target)))
-    rejects = rejected_messages(messages)
-    old = _read_or_none(spark, os.path.join(store, QUARANTINE), QUARANTINE)
+        classified = classified.join(known, [PARTITION] + KEY, "left_anti")
+    staged = classified.checkpoint(eager=True)
+    new = staged.filter(F.col("reason").isNull())
+    (new.select("target", *STORED_COLUMNS, PARTITION)
+     .write.mode("append").partitionBy("target", PARTITION).parquet(os.path.join(store, AUDIT)))
+    rejects = staged.filter(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason")
+    old = _read_or_none(spark, os.path.join(store, QUARANTINE), stored_schema(QUARANTINE))
     if old is not None:
         seen = old.select(*[F.col(c).alias(f"seen_{c}") for c in KEY + ["reason"]])
         same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in KEY + ["reason"]]
         rejects = rejects.join(seen, same[0] & same[1] & same[2], "left_anti")
     rejects.write.mode("append").parquet(os.path.join(store, QUARANTINE))
-    return new.drop(PARTITION)
+    return new.select("target", *STORED_COLUMNS)
 
 
 def read_audit_table(spark: SparkSession, store: str, target: str) -> DataFrame:
     """One stored audit table, in its column order (empty when nothing was stored)."""
-    df = _read_or_none(spark, os.path.join(store, target), target)
+    df = _read_or_none(spark, table_path(store, target), stored_schema(target))
     if df is None:
         df = spark.createDataFrame([], stored_schema(target))
     return df.select(*TABLE_COLUMNS[target])
@@ -159,7 +165,7 @@ def read_audit_table(spark: SparkSession, store: str, target: str) -> DataFrame:
 
 def read_rejects(spark: SparkSession, store: str) -> DataFrame:
     """The quarantined messages with their reasons."""
-    df = _read_or_none(spark, os.path.join(store, QUARANTINE), QUARANTINE)
+    df = _read_or_none(spark, os.path.join(store, QUARANTINE), stored_schema(QUARANTINE))
     if df is None:
         df = spark.createDataFrame([], stored_schema(QUARANTINE))
     return df.select(*MESSAGE_COLUMNS, "reason")
@@ -175,7 +181,7 @@ def read_loaded(spark: SparkSession, store: str) -> DataFrame:
 
 
 def request_audit_part(spark: SparkSession, store: str, target: str) -> DataFrame:
-    df = _read_or_none(spark, os.path.join(store, target), target)
+    df = _read_or_none(spark, table_path(store, target), stored_schema(target))
     if df is None:
         df = spark.createDataFrame([], stored_schema(target))
     return df.select(F.lit(target).alias("target"), *STORED_COLUMNS)
