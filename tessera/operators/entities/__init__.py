@@ -81,12 +81,24 @@ def applied_snapshots(agreement: DataFrame, agreement_event: DataFrame) -> DataF
 
     A snapshot is applied when its version exceeds every earlier one of its id
     (the stored row always is).  A running maximum over the id's ordered rows
-    decides it; only the key columns, state and stamps travel.
+    decides it, after events that can never apply are dropped; only the key
+    columns, state and stamps travel.
     """
-    seq = (snapshot_sequence(agreement, agreement_event)
-           .select("id", "metadata_version", "state", "deleted", "stamps", "event_type",
-                   "seq_stored", "seq_offset")
-           .dropDuplicates(["id", "seq_stored", "seq_offset"]))
+    cols = ["id", "metadata_version", "state", "deleted", "stamps", "event_type", "seq_stored",
+            "seq_offset"]
+    seq = snapshot_sequence(agreement, agreement_event).select(*cols)
+    stored = seq.filter(F.col("seq_stored") == 1).dropDuplicates(["id"])
+    # Only the earliest event of each (id, version) above the stored version can ever apply;
+    # reducing to those first is a partial aggregation, so a hot id shrinks before the window.
+    floor = stored.select("id", F.col("metadata_version").alias("stored_version"))
+    candidates = (seq.filter(F.col("seq_stored") == 0).join(floor, "id", "left")
+                  .filter(F.col("stored_version").isNull() & F.col("id").isNotNull()
+                          | (F.col("metadata_version") > F.col("stored_version")))
+                  .groupBy("id", "metadata_version")
+                  .agg(F.min_by(F.struct(*[c for c in cols if c not in ("id", "metadata_version")]),
+                                F.col("seq_offset")).alias("e"))
+                  .select("id", "metadata_version", "e.*"))
+    seq = stored.unionByName(candidates.select(*cols))
     order = Window.partitionBy("id").orderBy(F.desc("seq_stored"), F.asc("seq_offset"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     version, prior = F.col("metadata_version"), F.col("prior_max")
