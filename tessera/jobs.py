@@ -113,6 +113,11 @@ def auth_recent_calls_half_open(spark: SparkSession, root: str) -> DataFrame:
     return traffic.auth_recent_calls(auth_calls_per_minute(spark, root), include_current=False)
 
 
+def auth_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return traffic.auth_error_rates(t.request_audit, t.client, t.tenant)
+
+
 def unmatched_request_spans(spark: SparkSession, root: str) -> DataFrame:
     return traffic.unmatched_request_spans(Tables(spark, root).request_audit)
 

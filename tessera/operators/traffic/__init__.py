@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import (
     minute_slot_epoch,
+    round_percent,
     rome_date_parts,
     status_starts,
     utc_date_of_ms,
@@ -175,6 +176,24 @@ def auth_recent_calls(per_minute: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                     "last_minute_with_requests"))
 
 
+def auth_error_rates(request_audit: DataFrame, client: DataFrame, tenant: DataFrame) -> DataFrame:
+    """Per UTC day of call start, consumer and client name: calls, 4xx and 5xx, error share.
+
+    Built from the per-(minute, client) aggregates, so the facts are reduced
+    before the names are joined; ``error_percent`` is (4xx + 5xx) over all
+    calls, rounded half-up to hundredths.
+    """
+    slots = auth_call_slots(request_audit)
+    day = F.date_from_unix_date(F.floor(F.col(SLOT) / F.lit(86400)).cast("int"))
+    per_day = (slots.join(client_names(client, tenant), "client_id")
+               .groupBy(day.alias("day"), "consumer_name", "client_name")
+               .agg(F.sum("calls_quantity").cast("long").alias("calls"),
+                    F.sum("quantity_4xx").cast("long").alias("calls_4xx"),
+                    F.sum("quantity_5xx").cast("long").alias("calls_5xx")))
+    return per_day.withColumn("error_percent",
+                              round_percent(F.col("calls_4xx") + F.col("calls_5xx"), "calls"))
+
+
 # ---------------------------------------------------------------- data-quality views of traffic
 
 def unmatched_request_spans(request_audit: DataFrame) -> DataFrame:
@@ -222,5 +241,5 @@ __all__ = [
     "SLOT", "MEASURES", "endpoint_latency", "endpoint_latency_daily_average",
     "latency_daily_average_of", "client_ip_spans", "client_source_ips", "auth_call_slots",
     "name_call_slots", "slots_of_calls", "call_measures", "auth_calls_per_minute", "auth_recent_calls", "unmatched_request_spans",
-    "approx_distinct_callers_by_service_day", "approx_auth_latency_quantiles",
+    "approx_distinct_callers_by_service_day", "approx_auth_latency_quantiles", "auth_error_rates",
 ]

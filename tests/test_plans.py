@@ -11,7 +11,8 @@ REPORTS = [
     "services_inactive_since", "subscription_token_counts", "subscription_usage",
     "agreement_first_token", "first_token_delay", "endpoint_latency", "endpoint_latency_daily_average",
     "client_ip_spans", "client_source_ips", "auth_calls_per_minute", "auth_recent_calls",
-    "auth_recent_calls_half_open", "unmatched_request_spans", "approx_distinct_callers_by_service_day",
+    "auth_recent_calls_half_open", "auth_error_rates", "unmatched_request_spans",
+    "approx_distinct_callers_by_service_day",
     "approx_auth_latency_quantiles", "correlation_fanout", "token_call_checks",
     "token_call_checks_strict", "auth_calls_without_token", "quota_bookings", "overbooking_by_service",
     "overbooking_by_service_consumer", "overbooking_descriptor_match", "purpose_daily_usage_over_quota",
