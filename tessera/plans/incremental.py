@@ -36,6 +36,8 @@ from tessera.operators.inputs import (
 
 LOG = "_commits"
 VERSION = "version"
+COMPACTED = "compacted:"
+COMPACTED_DIR = "compacted"
 
 
 class VersionedStore:
@@ -71,16 +73,41 @@ class VersionedStore:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def _compaction(self, table: str) -> str | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.filter(F.col("batch_id") == f"{COMPACTED}{table}").agg(F.max(VERSION)).first()
+        return row[0] if row else None
+
     def read_all(self, table: str) -> DataFrame | None:
-        """Every committed part of an append-only table."""
+        """Every committed part of an append-only table, from its last compaction on."""
         done = self.versions()
         if not done:
             return None
+        base_version = self._compaction(table)
         try:
             df = self.spark.read.parquet(os.path.join(self.path, table))
         except AnalysisException:
-            return None
-        return df.filter(F.col(VERSION).isin(done)).drop(VERSION)
+            df = None
+        if base_version is not None:
+            done = [v for v in done if v > base_version]
+        parts = None if df is None else df.filter(F.col(VERSION).isin(done)).drop(VERSION)
+        if base_version is None:
+            return parts
+        base = self.spark.read.parquet(os.path.join(self.path, COMPACTED_DIR, base_version, table))
+        return base if parts is None else base.unionByName(parts)
+
+    def compact(self, table: str, combined: DataFrame) -> None:
+        """Store ``combined`` (the table's committed parts merged) as its new starting point.
+
+        Nothing is deleted: later reads start from the compacted copy and skip
+        the parts it replaces, which can be removed by whoever owns the store.
+        """
+        version = self.new_version()
+        combined.write.mode("overwrite").parquet(
+            os.path.join(self.path, COMPACTED_DIR, version, table))
+        self.commit(f"{COMPACTED}{table}", version)
 
     def snapshot(self, table: str, version: str, df: DataFrame) -> DataFrame:
         """Write the whole of a small working table as of ``version``."""
@@ -89,7 +116,12 @@ class VersionedStore:
         return self.spark.read.parquet(path)
 
     def latest(self, table: str) -> DataFrame | None:
-        done = self.versions()
+        """The newest snapshot of a working table, written by a batch (not a compaction)."""
+        log = self._log()
+        if log is None:
+            return None
+        done = sorted(r[0] for r in log.filter(~F.col("batch_id").startswith(COMPACTED))
+                      .select(VERSION).collect())
         if not done:
             return None
         return self.spark.read.parquet(os.path.join(self.path, "snapshots", done[-1], table))
@@ -129,6 +161,11 @@ def stored_auth_call_slots(spark: SparkSession, store_path: str) -> DataFrame:
         *[F.sum(m).cast("long").alias(m) for m in traffic.MEASURES])
 
 
+def compact_auth_calls(spark: SparkSession, store_path: str) -> None:
+    """Merge the stored per-batch deltas into one table of sums, so reads stay cheap."""
+    VersionedStore(spark, store_path).compact("slot_deltas", stored_auth_call_slots(spark, store_path))
+
+
 def stored_auth_calls_per_minute(spark: SparkSession, store_path: str, client: DataFrame,
                                  tenant: DataFrame) -> DataFrame:
     """The per-minute report from the stored sums, names attached now."""
