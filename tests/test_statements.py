@@ -3,7 +3,7 @@
 import pytest
 
 from tessera import jobs
-from tessera.reference_sql import all_statements
+from tessera.statements import all_statements
 from tests.compare import assert_same
 
 STATEMENTS = all_statements()
