@@ -180,6 +180,10 @@ def purpose_daily_usage_over_quota(spark: SparkSession, root: str) -> DataFrame:
     return capacity.purpose_daily_usage_over_quota(t.token_audit, t.purpose_version)
 
 
+def dpop_key_usage(spark: SparkSession, root: str) -> DataFrame:
+    return capacity.dpop_key_usage(Tables(spark, root).token_audit)
+
+
 def eservice_daily_token_traffic(spark: SparkSession, root: str) -> DataFrame:
     return capacity.eservice_daily_token_traffic(Tables(spark, root).token_audit)
 

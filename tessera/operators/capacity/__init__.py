@@ -152,3 +152,17 @@ def eservice_daily_token_traffic(token_audit: DataFrame) -> DataFrame:
                  F.count_distinct("organization_id").alias("distinct_organizations"),
                  F.timestamp_millis(F.min("issued_at")).alias("first_issued_at"),
                  F.timestamp_millis(F.max("issued_at")).alias("last_issued_at")))
+
+
+def dpop_key_usage(token_audit: DataFrame) -> DataFrame:
+    """Tokens per DPoP key thumbprint and UTC day, with distinct clients and organisations.
+
+    A key bound to tokens of more than one client is flagged ``shared``.
+    """
+    tokens = (distinct_tokens(token_audit, "cnf_jkt", "client_id", "organization_id", "issued_at")
+              .filter(F.col("cnf_jkt").isNotNull()))
+    return (tokens.groupBy(utc_date_of_ms("issued_at").alias("issue_date"), "cnf_jkt")
+            .agg(F.count(F.lit(1)).alias("tokens"),
+                 F.count_distinct("client_id").alias("distinct_clients"),
+                 F.count_distinct("organization_id").alias("distinct_organizations"))
+            .withColumn("shared", F.col("distinct_clients") > 1))

@@ -16,7 +16,7 @@ REPORTS = [
     "approx_auth_latency_quantiles", "correlation_fanout", "token_call_checks",
     "token_call_checks_strict", "auth_calls_without_token", "quota_bookings", "overbooking_by_service",
     "overbooking_by_service_consumer", "overbooking_descriptor_match", "purpose_daily_usage_over_quota",
-    "eservice_daily_token_traffic", "agreement_event_upsert", "agreement_state_transitions",
+    "eservice_daily_token_traffic", "dpop_key_usage", "agreement_event_upsert", "agreement_state_transitions",
     "agreement_stamp_flatten", "agreement_stamp_cascade", "read_model_reconcile",
     "constraint_violations", "tenant_namesakes", "token_schema_backfill", "late_token_deliveries",
     "refresh_duration_stats",
