@@ -11,16 +11,38 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import mixing, packing, reply_trees, token_histogram
+from tessera.llm import (mixing, packing, quality_network, reply_trees, token_histogram,
+                         toxicity_chain)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def held_out() -> Column:
+    """A fifth of the documents, by checksum of the id, is held out of every training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score and class of every document, learned from labels outside the held-out part."""
+    docs = _table(spark, root, "documents")
+    net = quality_network.fit_quality_network(docs, _table(spark, root, "labels"), ~held_out())
+    good = F.col("score") >= quality_network.LEAST_SCORE
+    return quality_network.quality_scores(docs, net).select(
+        "doc_id", held_out().alias("held_out"), "score", good.cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document by category, learned from labels outside the held-out part."""
+    docs = _table(spark, root, "documents")
+    chain = toxicity_chain.fit_toxicity_chain(docs, _table(spark, root, "labels"), ~held_out())
+    return toxicity_chain.toxicity_scores(docs, chain)
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every piece of every document with its place and a checksum of its ids."""
     pieces = packing.power_of_two_pieces(_table(spark, root, "documents"))
