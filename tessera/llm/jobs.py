@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import (mixing, packing, quality_network, reply_trees, token_histogram,
-                         toxicity_chain)
+                         toxicity_chain, vector_groups)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -101,3 +101,8 @@ DIGEST_TYPES = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa
 
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and groups of all embeddings with a cosine of 0.95 or more."""
+    return vector_groups.group_vectors(_table(spark, root, "embeddings"))
