@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import (mixing, packing, quality_network, reply_trees, token_histogram,
-                         toxicity_chain, vector_groups)
+from tessera.llm import (exact_topk, mixing, packing, quality_network, reply_trees,
+                         token_histogram, toxicity_chain, vector_groups)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -106,3 +106,9 @@ def _sha256(text: str) -> str:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of all embeddings with a cosine of 0.95 or more."""
     return vector_groups.group_vectors(_table(spark, root, "embeddings"))
+
+
+def nearest_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """The ten highest integer inner products of every hundredth embedding with all others."""
+    return exact_topk.highest_products(_table(spark, root, "embeddings"),
+                                       F.col("vec_id") % 100 == 0)
