@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import (exact_topk, mixing, packing, quality_network, reply_trees,
-                         token_histogram, toxicity_chain, vector_groups)
+from tessera.llm import (exact_topk, mixing, packing, quality_network,
+                         repeated_passages, reply_trees, token_histogram, toxicity_chain,
+                         vector_groups)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -112,3 +113,12 @@ def nearest_by_product(spark: SparkSession, root: str) -> DataFrame:
     """The ten highest integer inner products of every hundredth embedding with all others."""
     return exact_topk.highest_products(_table(spark, root, "embeddings"),
                                        F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a checksum of those that stay."""
+    cleaned = repeated_passages.remove_repeated_passages(_table(spark, root, "documents"))
+    words = F.filter(F.split("doc.text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    kept = F.coalesce(F.array_join(words, " "), F.lit(""))
+    return cleaned.select("doc.doc_id", "n_words", "n_removed",
+                          F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
