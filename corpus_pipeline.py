@@ -10,11 +10,30 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import mixing, packing
+from tessera.llm import jobs, mixing, near_duplicates, packing, quality_network, repeated_passages
 from tessera.session import run_dir
 
 
+def drop_junk(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the quality network, trained on the labels in ``root``, doesn't reject."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    net = quality_network.fit_quality_network(docs, labels, ~jobs.held_out())
+    return quality_network.keep_good(docs, net)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near duplicates, the one with the smallest id."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Texts without the passages that an earlier document has."""
+    cleaned = repeated_passages.remove_repeated_passages(docs).select("doc.*")
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Each source near its target weight: documents are repeated or left out."""
     return mixing.mixed_documents(docs)
@@ -26,6 +45,9 @@ def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+    ("drop_junk", drop_junk),
+    ("drop_near_duplicates", drop_near_duplicates),
+    ("remove_repeats", remove_repeats),
     ("mix", mix),
     ("pack", pack),
 ]

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import (exact_topk, mixing, packing, quality_network,
+from tessera.llm import (exact_topk, mixing, near_duplicates, packing, quality_network,
                          repeated_passages, reply_trees, token_histogram, toxicity_chain,
                          vector_groups)
 
@@ -122,3 +122,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     kept = F.coalesce(F.array_join(words, " "), F.lit(""))
     return cleaned.select("doc.doc_id", "n_words", "n_removed",
                           F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))

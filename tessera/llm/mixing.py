@@ -28,7 +28,8 @@ STEP_BITS = 8
 LAST_PICKS = 2000
 BLOCK_DOCS = 64
 MOST_BLOCKS = 1 << 20
-SHARD_WORDS = 10_000_000
+#: Words of an output shard, which one task shuffles.
+SHARD_WORDS = 1_000_000
 
 
 def cycled_weights(sources: list[str | None], cycle: tuple[float, ...] = (3, 1, 2)) -> dict:
@@ -206,3 +207,18 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most_repeats: float = 2.0,
 
     return drawn.mapInArrow(place, "doc_id long, source string, size long, source_size long, "
                             "target double, places array<struct<shard int, position long>>")
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: the rows of ``docs``, all columns, as often as the mix takes them.
+
+    Each output shard lies in one partition, in its shuffled order.  The options
+    are those of :func:`mix_sources`.
+    """
+    places = (mix_sources(docs, **options).where(F.size("places") > 0)
+              .select(F.col("doc_id").alias("id"), "places").dropDuplicates(["id"]))
+    rows = docs.select(F.struct("*").alias("doc"))
+    placed = (rows.join(places, F.col("doc.doc_id").cast("long").eqNullSafe(F.col("id")))
+              .select("doc", F.explode("places").alias("place")))
+    return (placed.repartition(F.col("place.shard"))
+            .sortWithinPartitions("place.shard", "place.position").select("doc.*"))

@@ -104,6 +104,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
+def word_hashes(words: Words) -> np.ndarray:
+    """The hash of each word, taken slice by slice to keep the sums small."""
+    cuts = np.searchsorted(words.starts, np.arange(0, len(words.data) + SLICE_BYTES, SLICE_BYTES))
+    parts = [np.zeros(0, np.uint64)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            at, until = words.starts[a], words.ends[b - 1]
+            parts.append(span_hashes(words.data[at:until], words.starts[a:b] - at,
+                                     words.ends[a:b] - at))
+    return np.concatenate(parts)
+
+
 def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash for every ``width`` neighbours in ``hashes``, in order-sensitive combination."""
     count = max(0, len(hashes) - width + 1)
