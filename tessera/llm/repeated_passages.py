@@ -8,10 +8,10 @@ Three steps follow:
    window to the shard that owns it, packed and sorted; the shard answers with
    one bit for each: does an earlier block have it?  A passage that very many
    documents share costs one hash for each block.
-2. Compile automata.  Each block builds an Aho-Corasick automaton of the
-   recurring windows it holds, with the first document of each.
+2. Compile automata.  Neighbouring windows that an earlier document has make a
+   passage, and each block builds an Aho-Corasick automaton of its passages.
 3. Locate every occurrence.  All documents of the block stream through its
-   automaton, and words inside a window with an earlier first document go.
+   automaton, and the words of every passage found go.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import Words, find_words, run_hashes, span_hashes
+from tessera.llm.words import Words, find_words, run_hashes, word_hashes
 
 WINDOW = 13
 #: Text bytes of a block, all of which one task holds.
@@ -51,7 +51,7 @@ class Windows(NamedTuple):
 
 def document_windows(texts: pa.Array, width: int) -> Windows:
     words = find_words(texts)
-    codes = span_hashes(words.data, words.starts, words.ends)
+    codes = word_hashes(words)
     runs = run_hashes(codes, width)
     doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
     start = np.flatnonzero(doc[:len(runs)] == doc[len(doc) - len(runs):])
@@ -73,47 +73,82 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
-def recurring(windows: Windows, earlier: np.ndarray, doc_ids: np.ndarray) -> ahocorasick.Automaton | None:
-    """An automaton of the windows that recur, each with the smallest id that has it.
+def recurring_words(windows: Windows, earlier: np.ndarray, doc_ids: np.ndarray,
+                    width: int) -> np.ndarray:
+    """Which words lie in a confirmed window.
 
-    ``earlier`` tells which distinct windows an earlier block has; documents
-    stand in the order of their ids.
+    That is one which an earlier block has (``earlier`` tells for each distinct
+    window) or, as documents stand in the order of their ids, an earlier
+    document of this one.
     """
-    last = np.zeros(len(windows.distinct), np.int64)
-    np.maximum.at(last, windows.which, windows.doc)
-    here = windows.doc[windows.first]
-    chosen = np.flatnonzero(earlier | (doc_ids[last] > doc_ids[here]))
-    if not len(chosen):
+    owner = np.where(earlier, EARLIER, doc_ids[windows.doc[windows.first]])
+    begin = windows.start[owner[windows.which] < doc_ids[windows.doc]]
+    marks = np.zeros(len(windows.codes) + 1, np.int64)
+    marks[begin] += 1
+    marks[begin + width] -= 1
+    return np.cumsum(marks[:-1]) > 0
+
+
+def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of true values begin and end."""
+    wide = np.concatenate([[False], inside, [False]])
+    borders = np.flatnonzero(wide[1:] != wide[:-1])
+    return borders[::2], borders[1::2]
+
+
+def compiled(passages: Iterator[tuple[str, int, int]]) -> ahocorasick.Automaton | None:
+    """An automaton of the passages (text, words, document), each with its smallest document."""
+    automaton = ahocorasick.Automaton()
+    for passage, size, doc_id in passages:
+        if passage not in automaton:
+            automaton.add_word(passage, (size, doc_id))
+    if not len(automaton):
         return None
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    numbers = np.unique(windows.codes, return_inverse=True)[1]
-    width = len(windows.codes) and WINDOW
-    phrases = numbers[windows.start[windows.first[chosen]][:, None] + np.arange(width)]
-    owners = np.where(earlier[chosen], EARLIER, doc_ids[here[chosen]])
-    for phrase, owner in zip(phrases.tolist(), owners.tolist()):
-        automaton.add_word(tuple(phrase), owner)
     automaton.make_automaton()
     return automaton
 
 
-def covered_words(windows: Windows, automaton: ahocorasick.Automaton, doc_ids: np.ndarray,
-                  width: int) -> np.ndarray:
-    """Which words lie in a window that a document with a smaller id has."""
-    numbers = np.unique(windows.codes, return_inverse=True)[1]
-    marks = np.zeros(len(numbers) + 1, np.int64)
-    first = windows.words.first.tolist()
-    for doc, doc_id in enumerate(doc_ids.tolist()):
-        begin, end = first[doc], first[doc + 1]
-        if end - begin >= width:
-            found = [at for at, owner in automaton.iter(tuple(numbers[begin:end].tolist()))
-                     if owner < doc_id]
-            if found:
-                ends = np.array(found) + begin + 1
-                np.add.at(marks, ends - width, 1)
-                np.add.at(marks, ends, -1)
+def located(texts: list[str], words: Words, automaton: ahocorasick.Automaton,
+            doc_ids: np.ndarray) -> np.ndarray:
+    """Which words lie in a passage that was confirmed for this or an earlier document."""
+    marks = np.zeros(len(words.starts) + 1, np.int64)
+    sizes = words.ends - words.starts + 1
+    for doc, (text, doc_id) in enumerate(zip(texts, doc_ids.tolist())):
+        found = [(at, size) for at, (size, owner) in automaton.iter(text) if owner <= doc_id]
+        if found:
+            at, size = np.array(found).T
+            first = words.first[doc]
+            # a passage ends on the space after its last word
+            end = first + np.searchsorted(np.cumsum(sizes[first:words.first[doc + 1]]), at) + 1
+            np.add.at(marks, end - size, 1)
+            np.add.at(marks, end, -1)
     return np.cumsum(marks[:-1]) > 0
 
 
+def repeated_words(windows: Windows, earlier: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """Compile the block's recurring passages and stream all its documents through them."""
+    words = windows.words
+    borders = [*(int(words.starts[f]) if f < len(words.starts) else len(words.data)
+                 for f in words.first[:-1]), len(words.data)]
+    # single spaces around all words, and one character for each byte
+    texts = [b" ".join([b"", *words.data[a:b].tobytes().split(), b""]).decode("latin-1")
+             for a, b in zip(borders, borders[1:])]
+    confirmed = recurring_words(windows, earlier, doc_ids, WINDOW)
+    places = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
+
+    def passages() -> Iterator[tuple[str, int, int]]:
+        for doc, doc_id in enumerate(doc_ids.tolist()):
+            first, last = words.first[doc], words.first[doc + 1]
+            for begin, end in zip(*_runs(confirmed[first:last])):
+                a, b = places[[first + begin, first + end]] - places[first]
+                yield texts[doc][a:b + 1], int(end - begin), doc_id
+
+    automaton = compiled(passages())
+    if automaton is None:
+        return np.zeros(len(windows.codes), bool)
+    return located(texts, words, automaton, doc_ids)
+
+
 def _without(words: Words, doc: int, removed: np.ndarray) -> str:
     """A document's text without its removed words; kept runs stay as they are."""
     begin, end = words.first[doc], words.first[doc + 1]
@@ -184,10 +219,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         for shard, mask in zip(answers["shard"].to_pylist(), answers["earlier"].to_pylist()):
             begin, end = np.searchsorted(owner, [shard, shard + 1])
             earlier[begin:end] = np.unpackbits(np.frombuffer(mask, np.uint8), count=end - begin)
-        removed = np.zeros(len(windows.codes), bool)
-        automaton = recurring(windows, earlier, ids)
-        if automaton is not None:
-            removed = covered_words(windows, automaton, ids, WINDOW)
+        removed = repeated_words(windows, earlier, ids)
         sums = np.concatenate([[0], np.cumsum(removed)])
         first = windows.words.first
         lost = sums[first[1:]] - sums[first[:-1]]
