@@ -140,6 +140,8 @@ def load_request_audit(spark: SparkSession, messages: DataFrame, store: str) ->
                   .withColumn(PARTITION, utc_date_of_ms("timestamp")))
     known = stored_keys(spark, store)
     if known is not None:
+        days = [r[0] for r in classified.select(PARTITION).distinct().collect()]
+        known = known.where(F.col(PARTITION).isin([d for d in days if d is not None]))
         classified = classified.join(known, [PARTITION] + KEY, "left_anti")
     staged = classified.checkpoint(eager=True)
     new = staged.filter(F.col("reason").isNull())

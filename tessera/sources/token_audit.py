@@ -159,26 +159,33 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 def load_token_audit(spark: SparkSession, records: DataFrame, store: str) -> DataFrame:
     """Append a batch of token records to the three tables under ``store``.
 
-    Tokens already stored are skipped: the search joins on the UTC issue day as
-    well as ``jwt_id``, so only the stored days the batch touches are read.
-    Returns the token rows this batch added.
+    Each table skips the tokens that it already holds itself, so a load that was
+    stopped between two tables completes them when it runs again.  Only the
+    stored issue days that the batch touches are searched.  Returns the token
+    rows this batch added.
     """
-    tokens = earliest_deliveries(records).withColumn(PARTITION, utc_date_of_ms("issued_at"))
-    stored = _read(spark, os.path.join(store, "token"))
-    if stored is not None:
-        tokens = tokens.join(stored.select(PARTITION, "jwt_id"), [PARTITION, "jwt_id"], "left_anti")
-    new = tokens.checkpoint(eager=True)
-    writers = {"token": token_rows, "client_assertion": assertion_rows, "dpop": dpop_rows}
+    tokens = (earliest_deliveries(records).withColumn(PARTITION, utc_date_of_ms("issued_at"))
+              .checkpoint(eager=True))
+    days = [r[0] for r in tokens.select(PARTITION).distinct().collect()]
+    added = tokens
+    writers = {"client_assertion": assertion_rows, "dpop": dpop_rows, "token": token_rows}
     for name, rows in writers.items():
-        (rows(new).withColumn(PARTITION, utc_date_of_ms("generated_token_issued_at"
-                                                        if name != "token" else "issued_at"))
+        key = "jwt_id" if name == "token" else "generated_token_jwt_id"
+        new = tokens
+        stored = _read(spark, os.path.join(store, name))
+        if stored is not None:
+            known = stored.where(F.col(PARTITION).isin(days)).select(F.col(key).alias("jwt_id"))
+            new = tokens.join(known, "jwt_id", "left_anti").checkpoint(eager=True)
+        (rows(new).withColumn(PARTITION, utc_date_of_ms("issued_at" if name == "token"
+                                                        else "generated_token_issued_at"))
          .write.mode("append").partitionBy(PARTITION).parquet(os.path.join(store, name)))
+        added = new
     rejects = rejected_records(records)
     old = _read(spark, os.path.join(store, QUARANTINE))
     if old is not None:
         rejects = rejects.exceptAll(old.select(*rejects.columns))
     rejects.write.mode("append").parquet(os.path.join(store, QUARANTINE))
-    return token_rows(new)
+    return token_rows(added)
 
 
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:

@@ -119,24 +119,58 @@ def stored_agreement_stamps(spark: SparkSession, store: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stream deduplication
 
+def _unseen(batch: DataFrame, batch_id: int, store: str, keys: list[str]) -> DataFrame:
+    """Rows of the batch, once per key, that no earlier batch has stored.
+
+    ``batch`` has the column ``event_day``, equal in all copies of a key, so only
+    the stored days that the batch touches are read.  A batch that runs again
+    after a stop doesn't count as its own predecessor.
+    """
+    distinct = batch.dropDuplicates(keys).checkpoint()
+    days = [r.event_day for r in distinct.select("event_day").distinct().collect()]
+    try:
+        stored = distinct.sparkSession.read.parquet(store)
+    except AnalysisException:
+        return distinct
+    known = stored.where((F.col("batch_id") < batch_id) & F.col("event_day").isin(days))
+    return distinct.join(known.select(*keys), keys, "left_anti")
+
+
+def _store_batch(rows: DataFrame, batch_id: int, store: str) -> None:
+    """Store a batch's rows by day; the same batch running again replaces them."""
+    (rows.write.mode("overwrite").partitionBy("event_day")
+     .parquet(os.path.join(store, f"batch_id={batch_id}")))
+
+
 def request_audit_stream_dedup(spark: SparkSession, source: str, sink: str, checkpoint: str,
                                tolerance: str = "2 days", max_files_per_trigger: int = 1,
                                processing_time: str | None = None) -> StreamingQuery:
-    """Drop redelivered messages within ``tolerance`` of the kept copy's event time.
+    """Store each message once, however late its first or any further copy arrives.
 
-    State is bounded by the event-time watermark: a key is forgotten once the
-    watermark passes its event time plus the tolerance.  As with any
-    watermark, a first copy arriving later than the tolerance behind the
-    newest event seen is dropped as late.
+    The stored days serve as the memory of what was seen, so no state grows in
+    the executors.  The event-time watermark, ``tolerance`` behind the newest
+    message, is part of the stream's progress and tells which days are still
+    filling; it drops nothing.
     """
     stream = (file_stream(spark, source, schema("request_audit"), max_files_per_trigger)
               .filter(F.col("timestamp").isNotNull())
-              .withColumn("_event_time", F.timestamp_millis("timestamp"))
-              .withWatermark("_event_time", tolerance)
-              .dropDuplicatesWithinWatermark(["span_id", "phase"])
-              .drop("_event_time"))
-    return _start(stream.writeStream.format("parquet").option("path", sink).outputMode("append"),
-                  checkpoint, processing_time)
+              .withColumn("event_time", F.timestamp_millis("timestamp"))
+              .withWatermark("event_time", tolerance))
+
+    def store_new(batch: DataFrame, batch_id: int) -> None:
+        days = batch.withColumn("event_day", F.to_date("event_time")).drop("event_time")
+        _store_batch(_unseen(days, batch_id, sink, ["span_id", "phase"]), batch_id, sink)
+
+    return _start(stream.writeStream.foreachBatch(store_new), checkpoint, processing_time)
+
+
+def stored_messages(spark: SparkSession, sink: str) -> DataFrame:
+    """The distinct messages that the stream has stored."""
+    declared = schema("request_audit")
+    try:
+        return spark.read.parquet(sink).select(*declared.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], declared)
 
 
 # ---------------------------------------------------------------- windowed call counts
@@ -147,39 +181,39 @@ def auth_calls_stream(spark: SparkSession, source: str, client: DataFrame, tenan
                       processing_time: str | None = None) -> StreamingQuery:
     """One-minute windows of authorization calls per consumer and client name.
 
-    Calls are deduplicated by span within the watermark, joined to the static
-    client and tenant names, and counted in tumbling windows of their start
-    minute.  In update mode each batch emits the windows it changed with
-    their running totals; the sink stores them per batch id (a replayed batch
-    overwrites its own output) and readers keep the latest value per window.
+    Each batch stores the spans it sees for the first time and their counts for
+    each minute of start; readers add up the batches, so a call counts however
+    late it arrives.  The watermark on the start of calls, ``lateness`` behind
+    the newest, is part of the stream's progress and drops nothing.
     """
     start = F.timestamp_millis(F.col("timestamp") - F.col("execution_time_ms"))
     calls = (valid_end(file_stream(spark, source, schema("request_audit"), max_files_per_trigger)
                        .filter(F.col("service") == AUTH_SERVICE))
-             .withColumn("start_time", start)
-             .withWatermark("start_time", lateness)
-             .dropDuplicatesWithinWatermark(["span_id"])
-             .join(client_names(client, tenant), "client_id"))
-    windows = (calls.groupBy(F.window("start_time", "1 minute").alias("w"), "consumer_name", "client_name")
-               .agg(*call_measures(F.col("http_response_status"), F.col("execution_time_ms"))))
+             .withColumn("start_time", start).withWatermark("start_time", lateness))
+    spans, counts = os.path.join(store, "spans"), os.path.join(store, "counts")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(F.unix_seconds(F.col("w.start")).alias(SLOT), "consumer_name", "client_name",
-                      *MEASURES)
-         .write.mode("overwrite").parquet(os.path.join(store, f"batch_id={batch_id}")))
+        days = batch.withColumn("event_day", F.to_date("start_time"))
+        new = _unseen(days, batch_id, spans, ["span_id"]).checkpoint()
+        minutes = (new.join(client_names(client, tenant), "client_id")
+                   .groupBy(F.unix_seconds(F.date_trunc("minute", "start_time")).alias(SLOT),
+                            "consumer_name", "client_name")
+                   .agg(*call_measures(F.col("http_response_status"), F.col("execution_time_ms"))))
+        minutes.write.mode("overwrite").parquet(os.path.join(counts, f"batch_id={batch_id}"))
+        _store_batch(new.select("span_id", "event_day"), batch_id, spans)
 
-    return _start(windows.writeStream.outputMode("update").foreachBatch(store_batch),
-                  checkpoint, processing_time)
+    return _start(calls.writeStream.foreachBatch(store_batch), checkpoint, processing_time)
 
 
 def stored_auth_calls(spark: SparkSession, store: str) -> DataFrame:
-    """Latest totals per (minute, consumer name, client name) written by the stream."""
+    """Totals per (minute, consumer name, client name) over all batches of the stream."""
+    declared = ", ".join([f"{SLOT} bigint, consumer_name string, client_name string",
+                          *(f"{m} bigint" for m in MEASURES)])
     try:
-        rows = spark.read.parquet(store)
+        rows = spark.read.parquet(os.path.join(store, "counts"))
     except AnalysisException:
-        return spark.createDataFrame([], f"{SLOT} bigint, consumer_name string, client_name string")
-    latest = (rows.groupBy(SLOT, "consumer_name", "client_name")
-              .agg(F.max_by(F.struct(*MEASURES), F.col("batch_id")).alias("m")))
-    return latest.select(SLOT, F.timestamp_seconds(F.col(SLOT)).alias("minute_slot"),
-                         "consumer_name", "client_name",
-                         *[F.col(f"m.{c}").cast("long").alias(c) for c in MEASURES])
+        rows = spark.createDataFrame([], declared)
+    return (rows.groupBy(SLOT, "consumer_name", "client_name")
+            .agg(*(F.sum(m).cast("long").alias(m) for m in MEASURES))
+            .select(SLOT, F.timestamp_seconds(F.col(SLOT)).alias("minute_slot"),
+                    "consumer_name", "client_name", *MEASURES))

@@ -113,3 +113,20 @@ def test_full_refresh_twice_gives_same_rows(spark, sf001, scratch_dir):
     log = refresh.read_run_log(spark, target)
     assert log.count() == 2 * len(refresh.PUBLISHED)
     assert lineage.last_successful_refresh(log).count() == len(refresh.PUBLISHED)
+
+
+def test_token_load_completes_after_a_stop_between_tables(spark, odd, scratch_dir, monkeypatch):
+    records = Tables(spark, odd).token_audit
+    wanted = {}
+    for stopped in (None, "dpop_rows", "token_rows"):
+        store = os.path.join(scratch_dir, str(stopped))
+        if stopped:
+            with monkeypatch.context() as patch:
+                patch.setattr(token_audit, stopped, lambda tokens: 1 / 0)
+                with pytest.raises(ZeroDivisionError):
+                    token_audit.load_token_audit(spark, records, store)
+        token_audit.load_token_audit(spark, records, store)
+        counts = {n: token_audit.read_table(spark, store, n).count()
+                  for n in ("token", "client_assertion", "dpop")}
+        wanted = wanted or counts
+        assert counts == wanted and counts["dpop"] > 0
