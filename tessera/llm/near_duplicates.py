@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -31,10 +31,11 @@ LEAST_PERCENT = 75
 #: Components of a signature, a prime; four make a band, and the last three stay unused.
 COMPONENTS = 127
 BAND = 4
-#: Signature agreement under which full sets need no look: 7 standard errors below the limit.
-LEAST_AGREEMENT = 0.48
+#: Bits in which the signatures of linked documents may differ, of 8 for each component.
+#: At the limit it is 127 on average with a standard error of 21.
+MOST_BITS = 212
 
-SIGNED = "doc_id long, n_shingles long, same binary, bands array<long>, signature binary"
+SIGNED = "doc_id long, n_shingles long, same binary, bands array<long>, signature array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -94,24 +95,22 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last in text_slices(batch["text"]):
             sets = shingle_sets(batch["text"][first:last])
             low = signatures(sets)
+            packed = np.zeros((len(low), COMPONENTS + 1), np.uint8)
+            packed[:, :COMPONENTS] = low
             bands = [b if len(s) else [] for b, s in zip(band_hashes(low).tolist(), sets)]
             same = [np.array([s.sum(), mix(s ^ np.uint64(77)).sum(), len(s)], np.uint64).tobytes()
                     for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"][first:last], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array([r.tobytes() for r in low.astype(np.uint8)], pa.binary())],
+                 pa.array(packed.view(np.int64).tolist(), pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "same", "bands", "signature"])
 
 
-def _agreeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree well enough for a look at the full sets."""
-    for batch in batches:
-        if len(batch):
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, COMPONENTS)
-                    for c in ("x", "y"))
-            near = pa.array((x == y).mean(1) >= LEAST_AGREEMENT)
-            yield batch.select(["a", "b"]).filter(near)
+def _agree(x: str, y: str) -> Column:
+    """Whether two packed signatures agree well enough for a look at the full sets."""
+    apart = F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(apart, F.lit(0), lambda total, bits: total + bits) <= MOST_BITS
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,16 +161,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.struct(F.col("high").alias("a"), F.col("doc_id").alias("b")))).alias("p")).select("p.*")
     links = _confirmed(pairs, reps, texts)
     groups = connected_components(links)
-    grouped = led.select("bucket", "doc_id").join(
-        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
-    mixed = (grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-             .where("least < most").select("bucket"))
-    apart = grouped.join(mixed, "bucket").checkpoint()
-    other = apart.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("other"))
-    rest = (apart.withColumnRenamed("doc_id", "a").join(other, "bucket")
-            .where("group < other").select("a", "b"))
-    more = _confirmed(rest, reps, texts)
+    apart = _mixed_buckets(led.select("bucket", "doc_id"), groups, reps)
+    more = _confirmed(_all_apart(apart), reps, texts)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     found = (reps.select("same", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -183,6 +174,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
+def _mixed_buckets(entries: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFrame:
+    """The members, with their groups and signatures, of buckets that still hold more than one group."""
+    grouped = entries.select("bucket", "doc_id").join(
+        groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
+    mixed = (grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+             .where("least < most").select("bucket"))
+    return grouped.join(mixed, "bucket").join(reps.select("doc_id", "signature"), "doc_id")
+
+
+def _all_apart(apart: DataFrame) -> DataFrame:
+    """All pairs of members whose groups differ and whose signatures agree."""
+    other = apart.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("other"),
+                         F.col("signature").alias("y"))
+    return (apart.withColumnRenamed("doc_id", "a").join(other, "bucket")
+            .where(F.col("group") < F.col("other")).where(_agree("signature", "y")).select("a", "b"))
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, without those whose group has a document of smaller id."""
     surplus = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("surplus"))
@@ -194,8 +203,8 @@ def _confirmed(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame
     ordered = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     x = reps.select(F.col("doc_id").alias("a"), F.col("signature").alias("x"))
     y = reps.select(F.col("doc_id").alias("b"), F.col("signature").alias("y"))
-    near = (ordered.distinct().join(x, "a").join(y, "b").select("a", "b", "x", "y")
-            .mapInArrow(_agreeing, "a long, b long").checkpoint())
+    near = (ordered.distinct().join(x, "a").join(y, "b").where(_agree("x", "y"))
+            .select("a", "b").checkpoint())
     needed = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     chosen = texts.join(needed, "doc_id").dropDuplicates(["doc_id"]).checkpoint()
     return (near.join(chosen.select(F.col("doc_id").alias("b"), F.col("text").alias("y")), "b")
