@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import utc_date_of_ms
 from tessera.operators import adoption, capacity, checks, entities, quality, traffic
-from tessera.plans import incremental, lineage, refresh
+from tessera.plans import incremental, lineage, maintenance, refresh
 from tessera.session import run_dir, shared_dir
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import Tables, read_table
@@ -192,7 +192,8 @@ def eservice_daily_token_traffic(spark: SparkSession, root: str) -> DataFrame:
 
 def agreement_event_upsert(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return entities.agreement_event_upsert(t.agreement, t.agreement_event)
+    store = run_dir(spark, "agreements")
+    return maintenance.merge_agreement_events(spark, store, t.agreement, t.agreement_event)[0]
 
 
 def agreement_state_transitions(spark: SparkSession, root: str) -> DataFrame:
@@ -206,14 +207,17 @@ def agreement_stamp_flatten(spark: SparkSession, root: str) -> DataFrame:
 
 def agreement_stamp_cascade(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return entities.agreement_stamp_cascade(t.agreement, t.agreement_event)
+    store = run_dir(spark, "agreements")
+    return maintenance.merge_agreement_events(spark, store, t.agreement, t.agreement_event)[1]
 
 
 # ---------------------------------------------------------------- quality
 
 def read_model_reconcile(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return quality.reconcile(entities.agreement_event_upsert(t.agreement, t.agreement_event), t.agreement)
+    read_model = entities.agreement_event_upsert(t.agreement, t.agreement_event)
+    return refresh.replace_table(spark, quality.reconcile(read_model, t.agreement),
+                                 run_dir(spark, "findings"), "read_model_reconcile")
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -312,9 +316,8 @@ def typed_table_scan(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- refresh bookkeeping
 
 def last_successful_refresh(spark: SparkSession, root: str) -> DataFrame:
-    path = run_dir(spark, "last-refresh")
-    lineage.last_successful_refresh(Tables(spark, root).mv_refresh_history).write.parquet(path)
-    return spark.read.parquet(path)
+    runs = lineage.last_successful_refresh(Tables(spark, root).mv_refresh_history)
+    return refresh.replace_table(spark, runs, run_dir(spark, "last-refresh"), "last_refresh")
 
 
 def refresh_duration_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -333,10 +336,10 @@ def report_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def changed_group_recompute(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    path = run_dir(spark, "unused-services")
-    adoption.unused_services_by_producer(t.eservice, t.tenant, t.token_audit, t.agreement) \
-        .write.parquet(path)
-    stored = spark.read.parquet(path)
+    store, name = run_dir(spark, "reports"), "unused_services_by_producer"
+    stored = refresh.replace_table(spark, adoption.unused_services_by_producer(
+        t.eservice, t.tenant, t.token_audit, t.agreement), store, name)
     new_agreement = entities.agreement_event_upsert(t.agreement, t.agreement_event)
-    return incremental.recompute_changed_groups(stored, t.eservice, t.tenant, t.token_audit,
-                                                t.agreement, new_agreement)
+    refreshed = incremental.recompute_changed_groups(stored, t.eservice, t.tenant, t.token_audit,
+                                                     t.agreement, new_agreement)
+    return refresh.replace_table(spark, refreshed, store, name)

@@ -1,13 +1,39 @@
-"""Generic table maintenance: deduplicating appends and flattening nested snapshots."""
+"""Table maintenance: merges into stored tables, deduplicating appends, flattening of snapshots."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tessera.operators import entities
+from tessera.plans import refresh
+
+AGREEMENTS, STAMPS = "agreement", "agreement_stamp"
+
+
+def merge_agreement_events(spark: SparkSession, target: str, initial: DataFrame,
+                           events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge snapshot events into the agreements and stamps stored under ``target``.
+
+    ``initial`` is the state to start from while nothing is stored.  Returns the
+    stored agreements and stamps.  Stamps are replaced first: a run that stops
+    between the two is completed by merging the same events again.
+    """
+    stored = refresh.current_version(spark, target, AGREEMENTS)
+    current = spark.read.parquet(stored) if stored else initial
+    stamps = entities.agreement_stamp_cascade(current, events)
+    earlier = refresh.current_version(spark, target, STAMPS)
+    if earlier:
+        # a kind that the current snapshot lacks was marked deleted when it was dropped
+        dropped = spark.read.parquet(earlier).join(stamps, ["agreement_id", "kind"], "left_anti")
+        stamps = stamps.unionByName(dropped)
+    stamps = refresh.replace_table(spark, stamps, target, STAMPS)
+    merged = entities.agreement_event_upsert(current, events)
+    return refresh.replace_table(spark, merged, target, AGREEMENTS), stamps
+
 
 def dedup_append(stored: DataFrame | None, batch: DataFrame, key: list[str], day: str,
                  tolerance_days: int | None = None) -> DataFrame:

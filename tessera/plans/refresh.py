@@ -72,6 +72,19 @@ def read_report(spark: SparkSession, target: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def new_version() -> str:
+    """A version name that sorts after all earlier ones."""
+    return _now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
+
+
+def replace_table(spark: SparkSession, df: DataFrame, target: str, name: str) -> DataFrame:
+    """Replace the stored table ``name`` by ``df`` in one step and return what is stored now.
+
+    ``df`` may read the version that it replaces.
+    """
+    return spark.read.parquet(publish(spark, df, target, name, new_version()))
+
+
 def _log_run(spark: SparkSession, target: str, database: str, schema_name: str, name: str,
              status: str, start: dt.datetime, end: dt.datetime) -> None:
     row = [(database, schema_name, name, "Manual", status, start, end,
@@ -139,7 +152,7 @@ def refresh_all(spark: SparkSession, tables, target: str, database: str = "analy
     Reports are published one by one in dependency order; each run is logged
     with its start, end and status, a failure is logged and re-raised.
     """
-    version = _now().strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:6]
+    version = new_version()
     work = os.path.join(target, "_work", version)
     shared = shared_inputs(spark, tables, work)
     builders = report_builders(tables, shared, lambda name: read_report(spark, target, name))

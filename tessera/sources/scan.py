@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
@@ -54,11 +56,18 @@ def schema_differences(found: StructType, declared: StructType) -> list[str]:
 def typed_scan(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read Parquet files with a declared schema, failing on any disagreement.
 
-    The stored schema comes from the file footers (no data is read).  Any
-    missing, extra or reordered column or any type difference raises
-    ``SchemaMismatch`` instead of being silently coerced or filled with NULLs.
+    The stored schema is merged from the footers of all files, which Spark reads
+    in a distributed job (no data is read).  An extra column or another type in
+    any file raises ``SchemaMismatch`` instead of being dropped or coerced, and so
+    does a column that no file has.  A column that only some files lack is NULL
+    there: the merged schema can't tell it from a complete one.
     """
-    found = spark.read.parquet(path).schema
+    try:
+        found = spark.read.option("mergeSchema", True).parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaMismatch(f"{path}: files differ in the type of a column") from error
     diffs = schema_differences(found, declared)
     if diffs:
         raise SchemaMismatch(f"{path}: " + "; ".join(diffs))

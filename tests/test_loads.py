@@ -95,6 +95,18 @@ def test_typed_scan_fails_on_mismatch(spark, scratch_dir):
         typed_scan(spark, path, schema("purpose_version"))
 
 
+@pytest.mark.parametrize("column, value", [("metadata_version", "cast(1 as bigint)"), ("surplus", "1")])
+def test_typed_scan_checks_every_file(spark, sf001, scratch_dir, column, value):
+    good = read_table(spark, sf001, "purpose_version").limit(5)
+    other = good.withColumn(column, F.expr(value))
+    for k, files in enumerate([(good, other), (other, good)]):
+        path = f"{scratch_dir}/{k}"
+        for part in files:
+            part.coalesce(1).write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch):
+            typed_scan(spark, path, schema("purpose_version"))
+
+
 def test_typed_scan_reads_declared_schema(spark, sf001):
     df = read_table(spark, sf001, "purpose_version")
     assert df.schema.simpleString() == schema("purpose_version").simpleString()

@@ -1,8 +1,11 @@
-"""Deduplicating appends and snapshot flattening."""
+"""Merges into stored tables, deduplicating appends and snapshot flattening."""
 
 import datetime as dt
 
-from tessera.plans.maintenance import dedup_append, flatten_snapshot
+from tessera.operators import entities
+from tessera.plans import refresh
+from tessera.plans.maintenance import (AGREEMENTS, STAMPS, dedup_append, flatten_snapshot,
+                                       merge_agreement_events)
 from tessera.sources.scan import Tables
 
 
@@ -28,3 +31,24 @@ def test_flatten_passes_root_key_and_version_down(spark, odd):
     assert stamps.columns[:2] == ["parent_id", "metadata_version"]
     expected = agreement.selectExpr("sum(size(stamps))").first()[0]
     assert stamps.count() == expected
+
+
+def test_stored_agreements_and_stamps_after_two_batches_and_a_replay(spark, odd, scratch_dir):
+    t = Tables(spark, odd)
+    middle = t.agreement_event.selectExpr("percentile_approx(event_offset, 0.5)").first()[0]
+    early = t.agreement_event.where(t.agreement_event.event_offset <= middle)
+    late = t.agreement_event.where(t.agreement_event.event_offset > middle)
+    for batch in (early, late, early):
+        merge_agreement_events(spark, scratch_dir, t.agreement, batch)
+    wanted = {AGREEMENTS: entities.agreement_event_upsert(t.agreement, t.agreement_event),
+              STAMPS: entities.agreement_stamp_cascade(t.agreement, t.agreement_event)}
+    for name, whole in wanted.items():
+        stored = refresh.read_report(spark, scratch_dir, name).select(*whole.columns)
+        assert stored.exceptAll(whole).count() == whole.exceptAll(stored).count() == 0
+
+
+def test_replace_table_may_read_what_it_replaces(spark, scratch_dir):
+    refresh.replace_table(spark, spark.range(3), scratch_dir, "ids")
+    stored = refresh.read_report(spark, scratch_dir, "ids")
+    refresh.replace_table(spark, stored.where("id > 0"), scratch_dir, "ids")
+    assert refresh.read_report(spark, scratch_dir, "ids").count() == 2
