@@ -9,7 +9,9 @@ further rank can win, which long ones do after one or two.
 Documents that agree in all components of a band are candidates.  In each
 bucket, the members are compared with two leaders on their full shingle sets,
 which groups copies without looking at their pairs.  Only members that this
-leaves in different groups are then compared with one another.
+leaves in different groups are then compared with one another.  Set sizes and a
+parity map, which bounds from below in how many shingles two sets differ, rule out
+most pairs that share a passage and no more before their texts are fetched.
 """
 
 from __future__ import annotations
@@ -34,8 +36,11 @@ BAND = 4
 #: Bits in which the signatures of linked documents may differ, of 8 for each component.
 #: At the limit it is 127 on average with a standard error of 21.
 MOST_BITS = 212
+#: Words of 64 bits in a packed signature and in a parity map.
+PACKED = 16
 
-SIGNED = "doc_id long, n_shingles long, same binary, bands array<long>, signature array<long>"
+SIGNED = ("doc_id long, n_shingles long, same binary, bands array<long>, signature array<long>, "
+          "parity array<long>")
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -90,6 +95,20 @@ def band_hashes(low: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def parity_maps(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, which bits an odd number of its shingles fall on, of 64 * PACKED bits.
+
+    A shingle that two sets have in common changes both maps alike, so the maps
+    differ in at most as many bits as there are shingles in just one of the sets.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    spread = mix(np.concatenate([np.zeros(0, np.uint64), *sets]) ^ np.uint64(0x5BD1E995))
+    maps = np.zeros(len(sets) * PACKED, np.uint64)
+    place = (spread >> np.uint64(32)).astype(np.int64) % PACKED
+    np.bitwise_xor.at(maps, owner * PACKED + place, np.uint64(1) << (spread & np.uint64(63)))
+    return maps.reshape(-1, PACKED).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in text_slices(batch["text"]):
@@ -103,14 +122,30 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"][first:last], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(packed.view(np.int64).tolist(), pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "same", "bands", "signature"])
+                 pa.array(packed.view(np.int64).tolist(), pa.list_(pa.int64())),
+                 pa.array(parity_maps(sets).tolist(), pa.list_(pa.int64()))],
+                names=["doc_id", "n_shingles", "same", "bands", "signature", "parity"])
+
+
+def _sketch() -> Column:
+    """What ``_agree`` reads of a document."""
+    return F.struct("n_shingles", "signature", "parity")
 
 
 def _agree(x: str, y: str) -> Column:
-    """Whether two packed signatures agree well enough for a look at the full sets."""
-    apart = F.zip_with(x, y, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    return F.aggregate(apart, F.lit(0), lambda total, bits: total + bits) <= MOST_BITS
+    """Whether two documents may be linked, so that their full sets need a look.
+
+    Sizes and parity maps rule out no link: sets of a and b shingles that share
+    the least percentage p differ in at most (a + b) * (100 - p) / (100 + p).
+    """
+    def bits(part: str) -> Column:
+        apart = F.zip_with(f"{x}.{part}", f"{y}.{part}", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+        return F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
+
+    a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
+    sizes = F.least(a, b) * 100 >= F.greatest(a, b) * LEAST_PERCENT
+    differ = bits("parity") * (100 + LEAST_PERCENT) <= (a + b) * (100 - LEAST_PERCENT)
+    return sizes & differ & (bits("signature") <= MOST_BITS)
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +185,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     signed = texts.mapInArrow(_sign, SIGNED).checkpoint()
     # documents with equal sets are one from here on, however many there are
     reps = (signed.where("n_shingles > 0 and doc_id is not null").groupBy("same")
-            .agg(F.min(F.struct("doc_id", "bands", "signature")).alias("r"))
+            .agg(F.min(F.struct("doc_id", "bands", _sketch().alias("sketch"))).alias("r"))
             .select("same", "r.*").checkpoint())
     entries = reps.select("doc_id", F.explode("bands").alias("bucket"))
     leaders = (entries.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
@@ -175,21 +210,21 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _mixed_buckets(entries: DataFrame, groups: DataFrame, reps: DataFrame) -> DataFrame:
-    """The members, with their groups and signatures, of buckets that still hold more than one group."""
+    """The members, with their groups and sketches, of buckets that still hold more than one group."""
     grouped = entries.select("bucket", "doc_id").join(
         groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("group"))
     mixed = (grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most"))
              .where("least < most").select("bucket"))
-    return grouped.join(mixed, "bucket").join(reps.select("doc_id", "signature"), "doc_id")
+    return grouped.join(mixed, "bucket").join(reps.select("doc_id", "sketch"), "doc_id")
 
 
 def _all_apart(apart: DataFrame) -> DataFrame:
-    """All pairs of members whose groups differ and whose signatures agree."""
+    """All pairs of members whose groups differ and whose sketches agree."""
     other = apart.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("other"),
-                         F.col("signature").alias("y"))
+                         F.col("sketch").alias("y"))
     return (apart.withColumnRenamed("doc_id", "a").join(other, "bucket")
-            .where(F.col("group") < F.col("other")).where(_agree("signature", "y")).select("a", "b"))
+            .where(F.col("group") < F.col("other")).where(_agree("sketch", "y")).select("a", "b"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -201,8 +236,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 def _confirmed(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose texts are linked, as ``a`` and ``b``."""
     ordered = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    x = reps.select(F.col("doc_id").alias("a"), F.col("signature").alias("x"))
-    y = reps.select(F.col("doc_id").alias("b"), F.col("signature").alias("y"))
+    x = reps.select(F.col("doc_id").alias("a"), F.col("sketch").alias("x"))
+    y = reps.select(F.col("doc_id").alias("b"), F.col("sketch").alias("y"))
     near = (ordered.distinct().join(x, "a").join(y, "b").where(_agree("x", "y"))
             .select("a", "b").checkpoint())
     needed = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()

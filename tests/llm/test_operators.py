@@ -56,6 +56,16 @@ def test_histogram_answers_every_limit(spark):
         assert r.quantile == sum(n <= r.tokens for n in lengths) / len(lengths)
 
 
+def test_parity_maps_never_overstate_a_difference():
+    draw = np.random.default_rng(3)
+    sets = [np.unique(draw.integers(0, 300, n)).astype(np.uint64) for n in (0, 1, 5, 80, 200, 900, 900)]
+    maps = near_duplicates.parity_maps(sets)
+    for x, a in zip(maps, sets):
+        for y, b in zip(maps, sets):
+            bits = sum(int(w).bit_count() for w in (x ^ y).view(np.uint64))
+            assert bits <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicates_match_brute_force(spark, corpus):
     def shingles(body):
         words = re.findall(r"[^\x20\x09-\x0D]+", (body or "").lower())
