@@ -42,10 +42,8 @@ def dedup_append(stored: DataFrame | None, batch: DataFrame, key: list[str], day
     ``day`` names a date column present in both (the stored table's partition
     column).  With ``tolerance_days`` only stored days from the batch's first
     day minus the tolerance are searched, a literal bound Spark turns into
-    partition pruning; ``None`` searches the whole table.  The search also
-    joins on the day, so a repeat delivered on another day than its original
-    is only caught when ``day`` is a property of the record (such as its
-    event date), not of its delivery.
+    partition pruning; ``None`` searches the whole table.  A repeat counts as
+    new if its original lies before the first day searched.
     """
     fresh = batch.dropDuplicates(key)
     if stored is None:
@@ -65,8 +63,8 @@ def flatten_snapshot(snapshots: DataFrame, root_key: str = "id",
 
     The root keeps every column that is not a list of structs; each such list
     becomes a child table named after it, with one row per element, the
-    element's fields, and the root key (as ``<root>_id`` when the root key is
-    ``id``) and version passed down.  Empty and NULL lists give no child rows.
+    element's fields, and the root key (as ``parent_id`` when the root key is
+    ``id``, else as ``root_id``) and version passed down.  Empty and NULL lists give no child rows.
     """
     nested = [f.name for f in snapshots.schema.fields
               if isinstance(f.dataType, ArrayType) and isinstance(f.dataType.elementType, StructType)]
