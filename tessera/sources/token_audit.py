@@ -52,6 +52,9 @@ MISSING_RAW_TIME = -1.0
 
 PARTITION = "issue_date"
 TABLES = ("token", "client_assertion", "dpop")
+# The column of each table that names the token.
+TOKEN_KEY = {"token": "jwt_id", "client_assertion": "generated_token_jwt_id",
+             "dpop": "generated_token_jwt_id"}
 QUARANTINE = "rejects"
 
 
@@ -61,13 +64,18 @@ def reject_reason() -> Column:
                   REQUIRED[1:], F.when(F.col(REQUIRED[0]).isNull(), F.lit(f"missing_{REQUIRED[0]}")))
 
 
+def _file() -> Column:
+    """The delivery file as a sort key; a record that names none comes first."""
+    return F.coalesce("origin_file_reference", F.lit(""))
+
+
 def earliest_deliveries(records: DataFrame) -> DataFrame:
     """Valid records, one per ``jwt_id``, taken from the smallest ``origin_file_reference``."""
     valid = records.filter(reject_reason().isNull())
     payload = F.struct(*[F.col(c) for c in TOP_COLUMNS + ["client_assertion", "dpop",
                                                           "origin_file_reference"]])
     return (valid.groupBy("jwt_id")
-            .agg(F.min_by(payload, F.col("origin_file_reference")).alias("r"))
+            .agg(F.min_by(payload, _file()).alias("r"))
             .select("r.*"))
 
 
@@ -159,10 +167,12 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 def load_token_audit(spark: SparkSession, records: DataFrame, store: str) -> DataFrame:
     """Append a batch of token records to the three tables under ``store``.
 
-    Each table skips the tokens that it already holds itself, so a load that was
-    stopped between two tables completes them when it runs again.  Only the
-    stored issue days that the batch touches are searched.  Returns the token
-    rows this batch added.
+    A table takes the tokens that it doesn't hold yet, and those that it holds
+    from a later delivery file; ``read_table`` returns each token from its
+    earliest file.  As every table is checked by itself, a load that was stopped
+    between two tables completes them when it runs again.  Only the stored issue
+    days that the batch touches are searched.  Returns the token rows this batch
+    added.
     """
     tokens = (earliest_deliveries(records).withColumn(PARTITION, utc_date_of_ms("issued_at"))
               .checkpoint(eager=True))
@@ -170,12 +180,13 @@ def load_token_audit(spark: SparkSession, records: DataFrame, store: str) -> Dat
     added = tokens
     writers = {"client_assertion": assertion_rows, "dpop": dpop_rows, "token": token_rows}
     for name, rows in writers.items():
-        key = "jwt_id" if name == "token" else "generated_token_jwt_id"
         new = tokens
         stored = _read(spark, os.path.join(store, name))
         if stored is not None:
-            known = stored.where(F.col(PARTITION).isin(days)).select(F.col(key).alias("jwt_id"))
-            new = tokens.join(known, "jwt_id", "left_anti").checkpoint(eager=True)
+            known = stored.where(F.col(PARTITION).isin(days)).select(
+                F.col(TOKEN_KEY[name]).alias("known"), _file().alias("known_file"))
+            new = tokens.join(known, (F.col("jwt_id") == F.col("known")) & (F.col("known_file") <= _file()),
+                              "left_anti").checkpoint(eager=True)
         (rows(new).withColumn(PARTITION, utc_date_of_ms("issued_at" if name == "token"
                                                         else "generated_token_issued_at"))
          .write.mode("append").partitionBy(PARTITION).parquet(os.path.join(store, name)))
@@ -189,11 +200,18 @@ def load_token_audit(spark: SparkSession, records: DataFrame, store: str) -> Dat
 
 
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """One stored token table without its partition column (empty when nothing was stored)."""
+    """One stored token table without its partition column (empty when nothing was stored).
+
+    A token that was delivered in several files is returned as its earliest file has it.
+    """
     shapes = {"token": token_rows, "client_assertion": assertion_rows, "dpop": dpop_rows,
               QUARANTINE: rejected_records}
     empty = shapes[name](spark.createDataFrame([], schema("token_audit")))
     stored = _read(spark, os.path.join(store, name))
     if stored is None:
         return empty
-    return stored.select(*empty.columns)
+    if name == QUARANTINE:
+        return stored.select(*empty.columns)
+    row = F.struct(*empty.columns)
+    return (stored.groupBy(F.col(TOKEN_KEY[name]).alias("token"))
+            .agg(F.min_by(row, _file()).alias("r")).select("r.*"))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import SchemaMismatch, Tables, read_table, typed_scan
 from tessera.sources.schemas import schema
-from tests.compare import spark_rows
+from tessera.statements import statement
+from tests.compare import assert_same, spark_rows
 
 
 def test_request_audit_batch_twice_adds_nothing(spark, odd, scratch_dir):
@@ -127,6 +128,20 @@ def test_full_refresh_twice_gives_same_rows(spark, sf001, scratch_dir):
     assert lineage.last_successful_refresh(log).count() == len(refresh.PUBLISHED)
 
 
+def test_token_load_finds_the_earliest_file_in_any_order(spark, odd, scratch_dir):
+    records = Tables(spark, odd).token_audit
+    middle = records.selectExpr("percentile_approx(hash(origin_file_reference), 0.5)").first()[0]
+    side = F.hash("origin_file_reference") < middle
+    for k, batches in enumerate([(side, ~side), (~side, side)]):
+        store = f"{scratch_dir}/{k}"
+        for batch in batches:
+            token_audit.load_token_audit(spark, records.where(batch), store)
+        assert_same(token_audit.read_table(spark, store, "token"), odd,
+                    statement("tessera.sources", "token_audit_ingest"))
+        assert_same(token_audit.read_table(spark, store, "client_assertion"), odd,
+                    statement("tessera.sources", "client_assertion_rows"))
+
+
 def test_token_load_completes_after_a_stop_between_tables(spark, odd, scratch_dir, monkeypatch):
     records = Tables(spark, odd).token_audit
     wanted = {}
