@@ -105,12 +105,17 @@ def auth_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
     return traffic.auth_calls_per_minute(t.request_audit, t.client, t.tenant)
 
 
+def _recent_calls_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return traffic.auth_calls_per_minute(traffic.started_recently(t.request_audit), t.client, t.tenant)
+
+
 def auth_recent_calls(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.auth_recent_calls(auth_calls_per_minute(spark, root))
+    return traffic.auth_recent_calls(_recent_calls_per_minute(spark, root))
 
 
 def auth_recent_calls_half_open(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.auth_recent_calls(auth_calls_per_minute(spark, root), include_current=False)
+    return traffic.auth_recent_calls(_recent_calls_per_minute(spark, root), include_current=False)
 
 
 def auth_error_rates(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ row per minute instead of piling into a single join partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import minute_slot_epoch, status_starts
@@ -53,31 +53,32 @@ def token_call_checks(token_audit: DataFrame, request_audit: DataFrame,
     The multi-pair flag of each correlation id sits at the minute of its
     latest paired call.
     """
-    calls = _calls_per_correlation(request_audit)
     per_slot_id = (distinct_tokens(token_audit, "correlation_id", "issued_at")
                    .groupBy(minute_slot_epoch("issued_at").alias(SLOT), "correlation_id")
                    .agg(F.count(F.lit(1)).alias("tokens")))
-    tokens = per_slot_id.join(calls.select("correlation_id", "calls"), "correlation_id", "left")
-    n = F.col("tokens")
+    same_id = Window.partitionBy("correlation_id")
+    tokens = (per_slot_id.join(_calls_per_correlation(request_audit), "correlation_id", "left")
+              .withColumn("pairs", F.sum("tokens").over(same_id) * F.col("calls"))
+              .withColumn("nth", F.row_number().over(same_id.orderBy(SLOT))))
+    n, zero = F.col("tokens"), F.lit(0).cast("long")
     if strict:
-        without_call = F.sum(F.when(F.col("calls").isNull(), n).otherwise(0))
-        without_id = F.sum(F.when(F.col("correlation_id").isNull(), n).otherwise(0))
+        without_call = F.when(F.col("calls").isNull(), n).otherwise(zero)
+        without_id = F.when(F.col("correlation_id").isNull(), n).otherwise(zero)
     else:
-        without_call = F.sum(n) - F.sum(n * F.coalesce(F.col("calls"), F.lit(0)))
-        without_id = F.lit(0).cast("long")
-    token_side = (tokens.groupBy(SLOT)
-                  .agg(without_call.cast("long").alias("token_without_related_call"),
-                       without_id.cast("long").alias("token_issued_without_correlation_id"))
-                  .withColumn("calls_associated_to_more_than_one_token", F.lit(0).cast("long")))
-    fanout = (correlation_fanout(token_audit, request_audit)
-              .groupBy(SLOT)
-              .agg(F.sum("calls_associated_to_more_than_one_token").cast("long")
-                   .alias("calls_associated_to_more_than_one_token"))
-              .withColumn("token_without_related_call", F.lit(0).cast("long"))
-              .withColumn("token_issued_without_correlation_id", F.lit(0).cast("long")))
+        without_call = n - n * F.coalesce("calls", zero)
+        without_id = zero
     cols = ["token_without_related_call", "token_issued_without_correlation_id",
             "calls_associated_to_more_than_one_token"]
-    return (token_side.unionByName(fanout)
+
+    def counters(slot: Column, *values: Column) -> Column:
+        return F.struct(slot.alias(SLOT), *[v.alias(c) for c, v in zip(cols, values)])
+
+    # a correlation id with calls counts once more, at the minute of its latest call
+    several = F.when(F.col("pairs") > 1, 1).otherwise(0).cast("long")
+    once = F.when((F.col("nth") == 1) & F.col("calls").isNotNull(),
+                  counters(minute_slot_epoch("last_call_ts"), zero, zero, several))
+    both = F.array_compact(F.array(counters(F.col(SLOT), without_call, without_id, zero), once))
+    return (tokens.select(F.explode(both).alias("c")).select("c.*")
             .groupBy(SLOT).agg(*[F.sum(c).cast("long").alias(c) for c in cols])
             .select(*cols, SLOT, F.timestamp_seconds(F.col(SLOT)).alias("minute_slot")))
 

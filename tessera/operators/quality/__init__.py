@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import is_live
 from tessera.operators.entities import COMPARED_COLUMNS
+from tessera.operators.inputs import distinct_tokens
 
 # Tables whose ``id`` is a declared primary key.
 PRIMARY_KEY_TABLES = ["tenant", "client", "eservice", "eservice_descriptor", "agreement", "purpose",
@@ -57,16 +58,34 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
         per_id = tables[name].filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("n"))
         dup = per_id.filter(F.col("n") > 1).agg(F.sum("n").alias("violations"))
         results.append(_rule_row(name, "primary_key:id", dup))
-    tokens = tables["token_audit"].select("jwt_id", "client_id", "agreement_id",
-                                          "purpose_version_id").dropDuplicates(["jwt_id"])
     for name, column, target in FOREIGN_KEYS:
-        source = tokens if name == "token_audit" else tables[name]
-        per_value = (source.filter(F.col(column).isNotNull())
+        if name == "token_audit":
+            continue
+        per_value = (tables[name].filter(F.col(column).isNotNull())
                      .groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n")))
         ids = tables[target].select(F.col("id").alias("value"))
         orphans = per_value.join(ids, "value", "left_anti").agg(F.sum("n").alias("violations"))
         results.append(_rule_row(name, f"foreign_key:{column}", orphans))
-    return reduce(DataFrame.unionByName, results)
+    return reduce(DataFrame.unionByName, [*results, _token_orphans(tables)])
+
+
+def _token_orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """The foreign-key rows of the token audit, all from one pass over its distinct tokens."""
+    targets = {column: target for name, column, target in FOREIGN_KEYS if name == "token_audit"}
+    tokens = distinct_tokens(tables["token_audit"], *targets)
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value"))
+                                 for c in targets]))
+    per_value = (tokens.select(values.alias("v")).select("v.*").filter(F.col("value").isNotNull())
+                 .groupBy("column", "value").agg(F.count(F.lit(1)).alias("n")))
+    ids = reduce(DataFrame.unionByName, [
+        tables[target].select(F.lit(c).alias("column"), F.col("id").alias("value"))
+        for c, target in targets.items()])
+    sums = per_value.join(ids, ["column", "value"], "left_anti").agg(
+        *[F.sum(F.when(F.col("column") == c, F.col("n"))).alias(c) for c in targets])
+    rules = F.array(*[F.struct(F.lit("token_audit").alias("table_name"),
+                               F.lit(f"foreign_key:{c}").alias("rule"),
+                               F.coalesce(c, F.lit(0)).cast("long").alias("violations")) for c in targets])
+    return sums.select(F.explode(rules).alias("r")).select("r.*")
 
 
 def normalized_name(name) -> F.Column:

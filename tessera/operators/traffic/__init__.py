@@ -146,6 +146,24 @@ def auth_calls_per_minute(request_audit: DataFrame, client: DataFrame, tenant: D
     return name_call_slots(auth_call_slots(request_audit), client, tenant)
 
 
+def _last_slot(as_of: dt.datetime) -> int:
+    """Epoch second at which the minute of ``as_of`` starts (UTC if it names no zone)."""
+    if as_of.tzinfo is None:
+        as_of = as_of.replace(tzinfo=dt.timezone.utc)
+    return int(as_of.timestamp()) // 60 * 60
+
+
+def started_recently(request_audit: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
+                     periods: Sequence[int] = DEFAULT_PERIODS) -> DataFrame:
+    """Messages of requests that started in the longest period or in ``as_of``'s minute.
+
+    All copies of a message start at the same time, so this may come before
+    copies are removed, and only the period's messages are shuffled.
+    """
+    start, last = F.col("timestamp") - F.col("execution_time_ms"), _last_slot(as_of)
+    return request_audit.filter((start >= (last - 60 * max(periods)) * 1000) & (start < (last + 60) * 1000))
+
+
 def auth_recent_calls(per_minute: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
                       periods: Sequence[int] = DEFAULT_PERIODS,
                       include_current: bool = True) -> DataFrame:
@@ -156,9 +174,7 @@ def auth_recent_calls(per_minute: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     ``include_current`` the current minute counts (16, 31 and 46 slots); without
     it the periods are half-open.
     """
-    if as_of.tzinfo is None:
-        as_of = as_of.replace(tzinfo=dt.timezone.utc)
-    to_epoch = (int(as_of.timestamp()) // 60) * 60
+    to_epoch = _last_slot(as_of)
     longest = max(periods)
     upper = (F.col(SLOT) <= F.lit(to_epoch)) if include_current else (F.col(SLOT) < F.lit(to_epoch))
     window = per_minute.filter((F.col(SLOT) >= F.lit(to_epoch - 60 * longest)) & upper)
@@ -240,6 +256,7 @@ def approx_auth_latency_quantiles(request_audit: DataFrame, accuracy: int = 1000
 __all__ = [
     "SLOT", "MEASURES", "endpoint_latency", "endpoint_latency_daily_average",
     "latency_daily_average_of", "client_ip_spans", "client_source_ips", "auth_call_slots",
-    "name_call_slots", "slots_of_calls", "call_measures", "auth_calls_per_minute", "auth_recent_calls", "unmatched_request_spans",
+    "name_call_slots", "slots_of_calls", "call_measures", "auth_calls_per_minute", "auth_recent_calls",
+    "started_recently", "unmatched_request_spans",
     "approx_distinct_callers_by_service_day", "approx_auth_latency_quantiles", "auth_error_rates",
 ]

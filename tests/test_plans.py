@@ -54,3 +54,19 @@ def test_overbooking_aggregates_both_sides_before_they_meet(spark, sf001):
     logical = jobs.overbooking_by_service(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     # Descriptor groups, booked sums, and the final grouping.
     assert logical.count("Aggregate [") >= 3
+
+
+@pytest.mark.parametrize("name, table", [
+    ("token_call_checks", "token_audit"), ("token_call_checks", "request_audit"),
+    ("token_call_checks_strict", "token_audit"), ("token_call_checks_strict", "request_audit"),
+    ("constraint_violations", "token_audit")])
+def test_facts_are_read_once(spark, sf001, name, table):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    assert sum("FileScan" in line and f"{table}.parquet" in line for line in plan.splitlines()) == 1
+
+
+def test_recent_calls_are_filtered_before_copies_are_removed(spark, sf001):
+    plan = _plan(jobs.auth_recent_calls(spark, sf001)).splitlines()
+    scan = next(i for i, line in enumerate(plan) if "FileScan" in line and "request_audit" in line)
+    filters = next(line for line in reversed(plan[:scan]) if "Filter " in line)
+    assert "timestamp" in filters and "execution_time_ms" in filters and " >= " in filters
