@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ ORDER_BITS = 48
 STEP_BITS = 8
 #: Documents of a source among which the last ones are picked one by one.
 LAST_PICKS = 2000
+#: No document has more words.
+LONGEST = (1 << 63) - 1
 BLOCK_DOCS = 64
 MOST_BLOCKS = 1 << 20
 #: Words of an output shard, which one task shuffles.
@@ -67,6 +70,18 @@ def word_sizes(docs: DataFrame) -> DataFrame:
             .mapInArrow(count, "doc_id long, source string, size long"))
 
 
+class Window(NamedTuple):
+    """Where a source's last part is searched: ``1 << bits`` places of its order from ``at`` on.
+
+    All documents from ``begin`` to ``at`` of at most ``longest`` words are taken.
+    """
+
+    begin: int
+    at: int
+    bits: int
+    longest: int
+
+
 class SplittingTree:
     """Deals blocks of several sources to ``shards`` (a power of two) equal shards."""
 
@@ -94,44 +109,56 @@ class SplittingTree:
         return node - self.shards
 
 
-def _last_part(rows: DataFrame, wanted: dict, spark: SparkSession) -> tuple[dict, list]:
+def _last_part(items: DataFrame, wanted: dict, spark: SparkSession) -> tuple[dict, DataFrame]:
     """Where each source's last part ends in its order, and the documents picked beyond that.
 
-    ``wanted`` has the words still to take by source number.  Every step
-    narrows the end down to one of 256 intervals, until few documents are left.
+    ``wanted`` has the words still to take by source number, and ``items`` each
+    document's ``number``, ``order`` and ``size``.  A source takes every
+    document in turn that fits in what it still wants, so in the end none of
+    those left out fits.  Each step narrows the place where the words run out
+    down to one of 256 intervals, until few documents are left to pick from.
+    Behind them the search goes on among the documents that are short enough.
     """
-    begin, left = dict.fromkeys(wanted, 0), dict(wanted)
-    open_, shift, picks = set(wanted), ORDER_BITS, []
+    left, ends, later, picks = dict(wanted), {}, [], []
+    open_ = {s: Window(0, 0, ORDER_BITS, LONGEST) for s in wanted}
     while open_:
-        ranges = spark.createDataFrame([(s, begin[s]) for s in open_], "number int, begin long")
-        inside = rows.join(F.broadcast(ranges), "number").where(
-            (F.col("order") >= F.col("begin"))
-            & (F.col("order") < F.col("begin") + F.lit(1 << shift)))
-        counts = {r.number: r.n for r in inside.groupBy("number").agg(
-            F.count("*").alias("n")).collect()}
-        few = {s for s in open_ if counts.get(s, 0) <= LAST_PICKS or not shift}
-        if few:
-            near = inside.where(F.col("number").isin(sorted(few))).select("number", "order", "size")
-            for number, order, size in sorted(map(tuple, near.distinct().collect())):
-                if 0 < size <= left[number]:
-                    left[number] -= size
-                    picks.append((number, order))
-        open_ -= few
-        if not open_:
-            break
-        shift -= STEP_BITS
-        step = F.shiftright(F.col("order") - F.col("begin"), shift).alias("step")
-        sums = (inside.where(F.col("number").isin(sorted(open_)))
-                .groupBy("number", step).agg(F.sum("size").alias("size")).collect())
-        for s in open_:
-            for _, k, size in sorted(tuple(r) for r in sums if r.number == s):
-                begin[s] += (k << shift) - (begin[s] & ((1 << shift + STEP_BITS) - 1))
-                if size > left[s]:
-                    break
-                left[s] -= size
-            else:
-                begin[s] += 1 << shift
-    return begin, picks
+        windows = spark.createDataFrame([(s, *w) for s, w in open_.items()],
+                                        "number int, begin long, at long, bits int, longest long")
+        inside = items.join(F.broadcast(windows), "number").where(
+            "size between 1 and longest and order >= at and order - at < shiftleft(1L, bits)")
+        step = F.expr(f"shiftright(order - at, greatest(bits - {STEP_BITS}, 0))").alias("step")
+        sums = inside.groupBy("number", step).agg(F.count("*").alias("n"), F.sum("size")).collect()
+        steps = {s: sorted(tuple(r)[1:] for r in sums if r.number == s) for s in open_}
+        few = {s for s in open_ if sum(n for _, n, _ in steps[s]) <= LAST_PICKS}
+        near = inside.where(F.col("number").isin([s for s in few if steps[s]]))
+        for number, order, size in sorted(near.select("number", "order", "size").collect()):
+            if size <= left[number]:
+                left[number] -= size
+                picks.append((number, order))
+        for s, (begin, at, bits, longest) in list(open_.items()):
+            if s not in few:
+                for k, _, size in steps[s]:
+                    if size > left[s]:
+                        bits -= STEP_BITS
+                        open_[s] = Window(begin, at + (k << bits), bits, longest)
+                        break
+                    left[s] -= size
+                else:
+                    at, few = 1 << ORDER_BITS, few | {s}
+            if s in few:
+                ends.setdefault(s, at)
+                if begin:
+                    later.append((s, begin, at, longest))
+                behind = at + (1 << bits)
+                if behind < 1 << ORDER_BITS and left[s] >= 1:
+                    open_[s] = Window(behind, behind, ORDER_BITS, int(left[s]))
+                else:
+                    del open_[s]
+    ranges = spark.createDataFrame(later, "number int, begin long, end long, longest long")
+    taken = items.join(F.broadcast(ranges), "number").where(
+        "size between 1 and longest and order >= begin and order < end")
+    return ends, taken.select("number", "order").union(
+        spark.createDataFrame(picks, "number int, order long"))
 
 
 def mix_sources(docs: DataFrame, share: float = 1.5, most_repeats: float = 2.0,
@@ -168,13 +195,15 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most_repeats: float = 2.0,
     rows = (sized.join(F.broadcast(recipe), F.col("source").eqNullSafe(F.col("name")))
             .drop("name"))
     rest = {k: targets[r.source] - whole[k] * r["size"] for k, r in enumerate(sums)}
-    ends, picks = _last_part(rows, {k: x for k, x in rest.items() if x >= 1}, spark)
+    # rows that repeat an id are taken together
+    items = rows.groupBy("number", "order").agg(F.sum("size").alias("size")).checkpoint()
+    ends, picked = _last_part(items, {k: x for k, x in rest.items() if x >= 1}, spark)
 
     bits = [min(MOST_BLOCKS, max(1, r.n // BLOCK_DOCS)).bit_length() - 1 for r in sums]
     quotas = [(whole[k] + (k in ends)) << b for k, b in enumerate(bits)]
     wanted_shards = max(1, sum(targets.values()) / shard_words)
     shards = 1 << int(np.ceil(np.log2(min(wanted_shards, max(1, sum(quotas))))))
-    picked = spark.createDataFrame(picks, "number int, order long").withColumn("picked", F.lit(1))
+    picked = picked.withColumn("picked", F.lit(1))
     ends_of = spark.createDataFrame([(k, ends.get(k, 0), b) for k, b in enumerate(bits)],
                                     "number int, end long, bits int")
     copies = F.col("whole") + F.when(

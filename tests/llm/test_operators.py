@@ -173,6 +173,13 @@ def test_mixing_meets_targets(spark):
     assert mixing.mix_sources(documents(spark, [])).count() == 0
 
 
+def test_mixing_goes_on_behind_a_long_document(spark):
+    rows = [(k, text(k, 10 + k % 50)) for k in range(2500)] + [(2500, text(1, 20_000))]
+    found = mixing.mix_sources(documents(spark, rows), share=0.5, seed=2).collect()
+    missing = found[0].target - sum(r["size"] * len(r.places) for r in found)
+    assert 0 <= missing < min(r["size"] for r in found if not r.places)
+
+
 def test_splitting_tree_deals_exact_quotas():
     tree = mixing.SplittingTree([40, 8, 16], 8, seed=1)
     shards = [tree.shard(s, b) for s, n in enumerate([40, 8, 16]) for b in range(n)]
