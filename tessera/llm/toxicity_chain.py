@@ -3,6 +3,9 @@
 Each model reads which words a text holds, as hashed whole words and word
 beginnings that clearly go with the category, and what the models before it said.  In training it sees their
 out-of-fold predictions, so it learns how far they can be trusted on new texts.
+
+Labels only say whether a text is toxic.  The categories before that one are
+kinds of abuse found in training: words that toxic texts use together are a kind.
 """
 
 from __future__ import annotations
@@ -30,11 +33,12 @@ SAMPLE_DOCS = 1500
 LONGEST_SAMPLE = 8000
 LEAST_SCORE = 0.5
 
-#: Terms that tell which kind of abuse a toxic training document holds.
-CATEGORY_TERMS = {
-    "insult": ("clown", "idiot", "loser", "moron", "stupid"),
-    "contempt": ("disgusting", "pathetic", "scum", "trash", "worthless"),
-}
+#: Kinds of abuse that toxic training documents are told apart by.
+KINDS = ("kind_1", "kind_2")
+KIND_ROUNDS = 20
+#: How many times as often a feature occurs in toxic texts if it tells a kind; with less, a
+#: language or subject that is merely more frequent among them would pass for a kind.
+TELLING = 5.0
 
 
 class LinearModel(NamedTuple):
@@ -90,10 +94,11 @@ def _evidence(codes: np.ndarray, labels: np.ndarray, of_code: np.ndarray) -> np.
     return np.where(np.abs(share[1] - share[0]) >= CLEAR * error, np.log(share[1] / share[0]), 0)
 
 
-def _train(features: Features, earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
-    """Logistic regression by Adam over all texts, on features scaled by their log odds."""
+def _train(features: Features, earlier: np.ndarray, labels: np.ndarray,
+           read: np.ndarray | bool = True) -> LinearModel:
+    """Logistic regression by Adam over all texts, on the ``read`` features scaled by their log odds."""
     doc = np.repeat(np.arange(len(labels)), np.diff(features.first))
-    scale = _evidence(features.codes, labels, labels[doc])
+    scale = _evidence(features.codes, labels, labels[doc]) * read
     clear = np.flatnonzero(scale[features.codes])
     codes, doc = features.codes[clear], doc[clear]
     features = Features(codes, np.searchsorted(doc, np.arange(len(labels) + 1)))
@@ -111,18 +116,60 @@ def _train(features: Features, earlier: np.ndarray, labels: np.ndarray) -> Linea
     return LinearModel(params[0] * scale, params[1], float(params[2][0]))
 
 
-def train_chain(texts: list[str], labels: dict[str, np.ndarray]) -> dict[str, LinearModel]:
-    """One model for each category of ``labels``, in its order."""
-    features = text_features(pa.array(texts, pa.string()))
-    fold = np.random.default_rng(3).permutation(len(texts)) % FOLDS
-    earlier, chain = np.zeros((len(texts), 0)), {}
+def telling_features(features: Features, toxic: np.ndarray) -> np.ndarray:
+    """Log odds of the features that hardly occur but in toxic texts; 0 for all others."""
+    weight = _evidence(features.codes, toxic, np.repeat(toxic, np.diff(features.first)))
+    return np.where(weight >= np.log(TELLING), weight, 0)
+
+
+def abuse_kinds(features: Features, toxic: np.ndarray, weight: np.ndarray) -> dict[str, np.ndarray]:
+    """Which of KINDS each toxic text holds, by the features that such texts share.
+
+    Features with a ``weight``, the telling ones, are grouped by the texts they
+    are in (spherical k-means).  A text holds the kind that most of its
+    evidence speaks for, and any other with at least half as much.  If all
+    telling features occur in the same texts, only the first kind is found.
+    """
+    doc = np.repeat(np.arange(len(toxic)), np.diff(features.first))
+    telling = (weight[features.codes] > 0) & (toxic[doc] == 1)
+    names, code = np.unique(features.codes[telling], return_inverse=True)
+    doc, weight = doc[telling], weight[names]
+    if not len(names):
+        return {kind: np.zeros(len(toxic)) for kind in KINDS}
+    held = np.bincount(code)
+
+    def likeness(members: np.ndarray) -> np.ndarray:
+        """The cosine of each feature's texts with those of the member features."""
+        centre = np.bincount(doc, (members / np.sqrt(held))[code], len(toxic))
+        return np.bincount(code, centre[doc]) / np.sqrt(held) / max(np.linalg.norm(centre), 1e-9)
+
+    near = np.zeros((0, len(names)))
+    for _ in KINDS:
+        first = np.argmax((1 - near.max(0, initial=0)) * held)
+        near = np.vstack([near, likeness(np.arange(len(names)) == first)])
+    for _ in range(KIND_ROUNDS):
+        group = near.round(9).argmax(0)
+        near = np.array([likeness(group == k) for k in range(len(KINDS))])
+    amounts = np.array([np.bincount(doc, (weight * (group == k))[code], len(toxic))
+                        for k in range(len(KINDS))])
+    holds = (amounts > 0) & (2 * amounts >= amounts.max(0))
+    return dict(zip(KINDS, holds.astype(np.float64)))
+
+
+def train_chain(features: Features, labels: dict[str, np.ndarray],
+                telling: np.ndarray) -> dict[str, LinearModel]:
+    """One model for each category of ``labels``, in its order; those of KINDS read telling features."""
+    texts = len(features.first) - 1
+    fold = np.random.default_rng(3).permutation(texts) % FOLDS
+    earlier, chain = np.zeros((texts, 0)), {}
     for name, wanted in labels.items():
         wanted = np.asarray(wanted, np.float64)
-        chain[name] = _train(features, earlier, wanted)
-        unseen = np.zeros(len(texts))
+        read = telling > 0 if name in KINDS else True
+        chain[name] = _train(features, earlier, wanted, read)
+        unseen = np.zeros(texts)
         for k in range(FOLDS):
             rest, own = np.flatnonzero(fold != k), np.flatnonzero(fold == k)
-            model = _train(features.rows(rest), earlier[rest], wanted[rest])
+            model = _train(features.rows(rest), earlier[rest], wanted[rest], read)
             unseen[own] = _probability(_logits(model, features.rows(own), earlier[own]))
         earlier = np.column_stack([earlier, unseen])
     return chain
@@ -141,14 +188,14 @@ def fit_toxicity_chain(docs: DataFrame, labels: DataFrame, usable: Column | None
                        docs_each: int = SAMPLE_DOCS) -> dict[str, LinearModel]:
     """Train on a bounded sample: ``docs_each`` documents of either label, short ones only.
 
-    ``labels`` has ``doc_id`` and ``toxic``.  The kinds of abuse come first in
-    the chain, told by their terms in toxic documents, and ``toxic`` last.
+    ``labels`` has ``doc_id`` and ``toxic``.  The kinds of abuse found in the
+    sample come first in the chain, and ``toxic`` last.
     """
     sample = labelled_sample(docs, labels, "toxic", docs_each, LONGEST_SAMPLE, usable)
     toxic = np.array([y for _, y in sample], np.float64)
-    kinds = {name: np.array([y and any(t in text.lower() for t in terms) for text, y in sample],
-                            np.float64) for name, terms in CATEGORY_TERMS.items()}
-    return train_chain([t for t, _ in sample], kinds | {"toxic": toxic})
+    features = text_features(pa.array([text for text, _ in sample], pa.string()))
+    telling = telling_features(features, toxic)
+    return train_chain(features, abuse_kinds(features, toxic, telling) | {"toxic": toxic}, telling)
 
 
 def toxicity_scores(docs: DataFrame, chain: dict[str, LinearModel],

@@ -224,3 +224,19 @@ def test_classifiers_learn_from_labels(spark):
     chain = toxicity_chain.fit_toxicity_chain(docs, labels, seen)
     toxic = {r.doc_id: r.toxic for r in toxicity_chain.toxicity_scores(docs, chain).collect()}
     assert np.mean([toxic[i] == (i >= 400) for i, _ in good + rude if i % 4 == 0]) > 0.9
+
+
+def test_kinds_of_abuse_come_from_the_labelled_texts(spark):
+    # made-up texts: two kinds of abuse, each with its own words
+    kinds = [("grumbling", "sulking", "moping"), ("snarling", "growling", "hissing")]
+    good = [(k, text(k, 40)) for k in range(200)]
+    rude = [[(1000 * (n + 1) + k, f"{text(k, 40)} {words[k % 3]} {words[(k + 1) % 3]}")
+             for k in range(100)] for n, words in enumerate(kinds)]
+    docs = documents(spark, good + rude[0] + rude[1])
+    labels = docs.select("doc_id", (F.col("doc_id") >= 1000).cast("int").alias("toxic"))
+    chain = toxicity_chain.fit_toxicity_chain(docs, labels, F.col("doc_id") % 4 > 0)
+    scores = np.array([r[3:] for r in toxicity_chain.toxicity_scores(docs, chain)
+                       .where("doc_id % 4 = 0").orderBy("doc_id").collect()])
+    found = {tuple((part > 0.5).mean(0).round().tolist()) for part in (scores[50:75], scores[75:])}
+    assert found == {(1, 0), (0, 1)}
+    assert (scores[:50] < 0.5).mean() > 0.9
