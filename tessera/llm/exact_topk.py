@@ -42,13 +42,19 @@ def scaled_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def _rows(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    values = column.flatten().to_numpy()
+    return values.reshape(len(column), len(values) // max(1, len(column)))
+
+
+def _cuts(size: int) -> np.ndarray:
+    """Where vectors of ``size`` components are cut into lists, none of which is empty."""
+    return np.linspace(0, size, max(1, min(LISTS, size)) + 1).astype(int)
 
 
 def _shares(batch: pa.RecordBatch, queries: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each list in the batch: its items, and each query's share of the score with them."""
     lists = batch["list"].to_numpy()
-    cuts = np.linspace(0, queries.shape[1], LISTS + 1).astype(int)
+    cuts = _cuts(queries.shape[1])
     for k in np.unique(lists):
         own = batch.filter(pa.array(lists == k))
         share = queries[:, cuts[k]:cuts[k + 1]].astype(np.float64) @ _rows(own["part"]).T.astype(np.float64)
@@ -110,10 +116,9 @@ def _search_block(items: DataFrame, query_items: list[int], queries: np.ndarray,
                   k: int) -> DataFrame:
     """``query_item``, ``vec_id`` and ``score`` of the ``k`` + 1 best vectors for each query."""
     spark = items.sparkSession
-    cuts = np.linspace(0, queries.shape[1], LISTS + 1).astype(int)
+    cuts = _cuts(queries.shape[1])
     lists = items.select("item", F.posexplode(F.array(*(
-        F.slice("v", int(a) + 1, int(b - a)) for a, b in zip(cuts, cuts[1:])))).alias("list", "part")
-    ).where(F.size("part") > 0)
+        F.slice("v", int(a) + 1, int(b - a)) for a, b in zip(cuts, cuts[1:])))).alias("list", "part"))
 
     def highest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -146,7 +151,7 @@ def _search_block(items: DataFrame, query_items: list[int], queries: np.ndarray,
     cutoff = np.full(len(queries), -np.inf)
     for row in first.where(F.col("place") == k + 1).select("query", "score").collect():
         cutoff[row.query] = row.score
-    least = (cutoff / LISTS - 1e-9 * np.abs(cutoff) - 1e-6)[:, None]
+    least = (cutoff / (len(cuts) - 1) - 1e-9 * np.abs(cutoff) - 1e-6)[:, None]
 
     def sufficient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -152,6 +152,13 @@ def test_highest_products_match_brute_force(spark, vectors):
     assert exact_topk.highest_products(table.limit(0), F.col("vec_id") % 5 == 0).count() == 0
 
 
+def test_highest_products_of_vectors_with_one_component_or_none(spark):
+    rows = [(0, [-5.0]), *((k, [float(k)]) for k in range(1, 101)), (200, []), (201, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = exact_topk.highest_products(table, F.col("vec_id") % 200 == 0, scale=1).collect()
+    assert set(map(tuple, found)) == {(0, k, k, -5 * k) for k in range(1, 11)} | {(200, 1, 201, 0)}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(50)] + [(100, 100 + k) for k in range(1, 60)] + [(7, 7)]
     table = spark.createDataFrame(links, "a long, b long").repartition(7)
