@@ -69,7 +69,8 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Format linear conversations and digest what their formatted text reads back as.
 
     Rows follow one another by ``turn`` (null last, ties by role and text); each
-    answers the one before, so a conversation is a tree with a single path.
+    answers the one before, so a conversation is a tree with a single path.  Rows
+    with a null ``conv_id`` are one conversation.
     """
     by_turn = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     place = F.row_number().over(by_turn)

@@ -92,12 +92,15 @@ def format_reply_trees(messages: DataFrame, best: int | None = None) -> DataFram
 
     A null role or text is empty and a null score 0.  A reply to a message that
     is missing starts a path.  Rows that repeat an id count once, with their
-    smallest role and text.  Replies in a circle raise a ValueError.  An empty
-    table gives no rows.
+    smallest role and text.  Messages with a null ``tree_id`` are one tree, and
+    those with a null ``id`` are left out, as nothing tells them apart.  Replies
+    in a circle raise a ValueError.  An empty table gives no rows.
     """
     shared_dir(messages.sparkSession)
-    content = (messages.where("tree_id is not null and id is not null")
-               .groupBy(F.col("tree_id").cast("long"), F.col("id").cast("long"))
+    # inside a struct, null equals null, so the joins below keep the tree without an id
+    tree = F.struct(F.col("tree_id").cast("long").alias("id")).alias("tree_id")
+    content = (messages.where("id is not null")
+               .groupBy(tree, F.col("id").cast("long").alias("id"))
                .agg(F.min(F.struct(
                    F.coalesce("role", F.lit("")).alias("role"),
                    F.coalesce("text", F.lit("")).alias("text"),
@@ -133,4 +136,4 @@ def format_reply_trees(messages: DataFrame, best: int | None = None) -> DataFram
                  pa.array(spans, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))],
                 names=["tree_id", "leaf_id", "rank", "n_turns", "formatted", "loss_spans"])
 
-    return turns.mapInArrow(write, FORMATTED)
+    return turns.withColumn("tree_id", F.col("tree_id.id")).mapInArrow(write, FORMATTED)

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import (components, exact_topk, mixing, near_duplicates, packing, quality_network,
-                         repeated_passages, reply_trees, token_histogram, toxicity_chain,
-                         vector_groups)
+from tessera.llm import (components, exact_topk, jobs, mixing, near_duplicates, packing,
+                         quality_network, repeated_passages, reply_trees, token_histogram,
+                         toxicity_chain, vector_groups)
 
 WORDS = [f"w{k}" for k in range(400)]
 # made up for the tests: odd texts, and a column that clashes with a result's name
@@ -214,6 +214,14 @@ def test_reply_trees(spark):
              (1, 4, 3, "u", "", 0.0)], table.schema)).count()
 
 
+def test_messages_without_a_conversation_are_formatted(spark):
+    # made-up messages
+    rows = [(None, 1, "user", "hi"), (None, 2, "assistant", "hello"), (5, 1, "user", "bye")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = jobs.formatted_conversations(table).collect()
+    assert {(r.conv_id, r.n_turns, r.loss_chars) for r in found} == {(None, 2, 5), (5, 1, 0)}
+
+
 def test_classifiers_learn_from_labels(spark):
     # made-up texts: junk has marks on every word, abuse has one telling word
     good = [(k, text(k, 80)) for k in range(90)]
