@@ -177,8 +177,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Null, empty and wordless texts link with nothing.  Rows that repeat an id
     are one document.  A null id has a null component and is kept.  An empty
-    table gives no rows.  A pair at exactly the limit escapes all bands with a
-    probability of 1 in 100,000; every link is confirmed on the full sets.
+    table gives no rows.  Every link is confirmed on the full sets, but a pair
+    at exactly the limit may be missed: about 1 in 5,000 if it shares 3 of 4 shingles.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
