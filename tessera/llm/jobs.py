@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm import (exact_topk, mixing, near_duplicates, packing, quality_network,
-                         repeated_passages, reply_trees, token_histogram, toxicity_chain,
-                         vector_groups)
+from tessera.llm import (exact_topk, merkle_manifest, mixing, near_duplicates, packing,
+                         quality_network, repeated_passages, reply_trees, token_histogram,
+                         toxicity_chain, url_rules, vector_groups, whitening)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -128,3 +129,59 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
+
+
+#: Hosts and paths that are judged before any pattern.
+SITES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+         ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the address of every page is allowed, and the rule that decided."""
+    sites = spark.createDataFrame(SITES, "host string, path string, verdict string")
+    patterns = spark.createDataFrame([(p, url_rules.BLOCK) for p in url_rules.UNWANTED],
+                                     "pattern string, verdict string")
+    return url_rules.judge_urls(_table(spark, root, "pages"), sites, patterns)
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The proof of every document, and whether it notices a changed text.
+
+    A third of the documents, by checksum of the id, is checked with its text in lower case.
+    """
+    def leaf(text: Column) -> Column:
+        return merkle_manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"),
+                                          F.col("n_chars"), text)
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    leaves = _table(spark, root, "documents").select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("id"), leaf(F.col("text")).alias("leaf"),
+        F.when(changed, leaf(lowered)).alias("changed_leaf"))
+    siblings = F.flatten(F.transform("proof", lambda s: F.array(s["left"], s["right"])))
+    folded = merkle_manifest.fold(F.coalesce("changed_leaf", "leaf"), "proof")
+    return (merkle_manifest.merkle_manifest(leaves)
+            .select(F.col("id").alias("doc_id"), "leaf", "subroot", "root",
+                    merkle_manifest.digest(siblings).alias("proof_sha256"), folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def whitened_components(spark: SparkSession, root: str) -> DataFrame:
+    """The leading whitened components of all embeddings, one row each, on a grid of 1/64.
+
+    ``deviation`` is null where it doesn't fit into a long.
+    """
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    vectors = _table(spark, root, "embeddings").select("vec_id", F.when(finite, grid).alias("grid"))
+    model, error = whitening.fit_whitening(vectors, "grid")
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    apart = F.zip_with("grid", sums, lambda x, s: x * model.count - s)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"),
+                            lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    rows = whitening.whitened_vectors(vectors, model, "grid").withColumn("deviation", deviation)
+    return (rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"),
+                    "deviation", "whitened", F.get(explained, F.col("place")).alias("explained"),
+                    F.lit(error).alias("identity_error")))
