@@ -15,8 +15,8 @@ from unicodedata import is_normalized
 import numpy as np
 import pyarrow as pa
 
-#: Words a worker remembers before it starts anew (about 200 bytes each).
-MOST_WORDS = 800_000
+#: Words a worker remembers before it starts anew.  Few words are frequent, so more save little time.
+MOST_WORDS = 100_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 MARKS = ".,;:!?*%$&#|"
