@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import utc_date_of_ms
 from tessera.operators import adoption, capacity, checks, entities, quality, traffic
-from tessera.plans import incremental, lineage, maintenance, refresh
+from tessera.plans import catalogue, incremental, lineage, maintenance, refresh
 from tessera.session import run_dir, shared_dir
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import Tables, read_table
@@ -216,6 +216,12 @@ def agreement_stamp_cascade(spark: SparkSession, root: str) -> DataFrame:
     return maintenance.merge_agreement_events(spark, store, t.agreement, t.agreement_event)[1]
 
 
+def eservice_event_apply(spark: SparkSession, root: str) -> DataFrame:
+    store = run_dir(spark, "catalogue")
+    catalogue.merge_catalogue_events(spark, store, Tables(spark, root).eservice_event)
+    return catalogue.catalogue_keys(spark, store)
+
+
 # ---------------------------------------------------------------- quality
 
 def read_model_reconcile(spark: SparkSession, root: str) -> DataFrame:

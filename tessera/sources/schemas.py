@@ -23,6 +23,20 @@ CLIENT_ASSERTION = (
     "expiration_time_raw:double,digest_alg:string,digest_val:string>"
 )
 
+CATALOGUE_DOCUMENT = (
+    "struct<id:string,name:string,content_type:string,pretty_name:string,path:string,upload_date:timestamp>"
+)
+
+CATALOGUE_ATTRIBUTE = (
+    "struct<attribute_id:string,kind:string,group_id:int,explicit_attribute_verification:boolean>"
+)
+
+CATALOGUE_DESCRIPTOR = (
+    "struct<id:string,version:string,state:string,voucher_lifespan:int,daily_calls_per_consumer:int,"
+    f"daily_calls_total:int,created_at:timestamp,documents:array<{CATALOGUE_DOCUMENT}>,"
+    f"attributes:array<{CATALOGUE_ATTRIBUTE}>>"
+)
+
 DPOP = (
     "struct<typ:string,alg:string,jwk_kty:string,jwk_n:string,jwk_e:string,jwk_crv:string,"
     "jwk_x:string,jwk_y:string,htm:string,htu:string,iat:double,jti:string>"
@@ -79,6 +93,10 @@ DDL: dict[str, str] = {
         "event_offset bigint, received_at timestamp, event_type string, metadata_version int, "
         f"id string, {_AGREEMENT_BODY}, stamps array<{STAMP}>"
     ),
+    "eservice_event": (
+        "event_offset bigint, received_at timestamp, event_type string, metadata_version int, id string, "
+        f"producer_id string, name string, technology string, mode string, descriptors array<{CATALOGUE_DESCRIPTOR}>"
+    ),
     "purpose": (
         "id string, metadata_version int, eservice_id string, consumer_id string, "
         "delegation_id string, suspended_by_consumer boolean, suspended_by_producer boolean, "
@@ -96,6 +114,7 @@ DDL: dict[str, str] = {
         "origin_file_reference string"
     ),
     "request_audit": REQUEST_AUDIT_COLUMNS,
+    "access_log": "line_id bigint, log_file string, line string",
     "mv_catalog": (
         "database_name string, schema_name string, name string, state int, is_stale string, "
         "depends_on array<struct<schema_name:string,name:string>>"

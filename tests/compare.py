@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["tenant", "client", "eservice", "eservice_descriptor", "agreement", "agreement_event",
           "purpose", "purpose_version", "token_audit", "request_audit", "mv_catalog",
-          "mv_refresh_history"]
+          "mv_refresh_history", "eservice_event", "access_log"]
 
 
 def duck(root: str):
