@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import utc_date_of_ms
-from tessera.operators import adoption, capacity, checks, entities, quality, traffic
-from tessera.plans import catalogue, incremental, lineage, maintenance, refresh
+from tessera.operators import adoption, capacity, checks, edge, entities, grants, quality, traffic
+from tessera.plans import catalogue, daily_tokens, incremental, lineage, maintenance, refresh
 from tessera.session import run_dir, shared_dir
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import Tables, read_table
@@ -80,6 +80,39 @@ def first_token_delay(spark: SparkSession, root: str) -> DataFrame:
     return adoption.first_token_delay(t.agreement, t.tenant, t.token_audit)
 
 
+def eservice_adoption_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return adoption.eservice_adoption_funnel(t.eservice, t.agreement, t.purpose, t.purpose_version, t.token_audit)
+
+
+def deprecated_version_users(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return adoption.deprecated_version_users(t.token_audit, t.eservice_descriptor)
+
+
+# ---------------------------------------------------------------- grants
+
+def token_grant_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return grants.token_grant_mismatches(t.token_audit, t.agreement, t.purpose, t.purpose_version, t.client)
+
+
+def tokens_without_active_agreement(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return grants.tokens_without_active_agreement(t.token_audit, t.agreement, t.agreement_event)
+
+
+# ---------------------------------------------------------------- load balancer
+
+def edge_failures(spark: SparkSession, root: str) -> DataFrame:
+    return edge.edge_failures(Tables(spark, root).access_log)
+
+
+def edge_requests_without_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return edge.edge_requests_without_audit(t.access_log, t.request_audit)
+
+
 # ---------------------------------------------------------------- traffic
 
 def endpoint_latency(spark: SparkSession, root: str) -> DataFrame:
@@ -127,6 +160,10 @@ def unmatched_request_spans(spark: SparkSession, root: str) -> DataFrame:
     return traffic.unmatched_request_spans(Tables(spark, root).request_audit)
 
 
+def peak_concurrent_requests(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.peak_concurrent_requests(Tables(spark, root).request_audit)
+
+
 def approx_distinct_callers_by_service_day(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_distinct_callers_by_service_day(Tables(spark, root).request_audit)
 
@@ -237,6 +274,19 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return quality.constraint_violations({n: getattr(t, n) for n in sorted(names)})
 
 
+def load_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.load_constraint_violations({n: getattr(t, n) for n in (
+        "request_audit", "tenant", "client", "eservice", "eservice_descriptor", "purpose", "agreement")})
+
+
+def agreement_stamp_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    read_model = entities.agreement_event_upsert(t.agreement, t.agreement_event)
+    return refresh.replace_table(spark, quality.stamp_differences(read_model, t.agreement),
+                                 run_dir(spark, "findings"), "agreement_stamp_reconcile")
+
+
 def tenant_namesakes(spark: SparkSession, root: str) -> DataFrame:
     return quality.tenant_namesakes(Tables(spark, root).tenant)
 
@@ -313,6 +363,13 @@ def late_token_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return token_audit.late_token_deliveries(Tables(spark, root).token_audit)
 
 
+def token_daily_load(spark: SparkSession, root: str) -> DataFrame:
+    store, records = run_dir(spark, "daily-tokens"), Tables(spark, root).token_audit
+    for day in daily_tokens.delivery_days(records):
+        daily_tokens.load_token_day(spark, store, records, day)
+    return daily_tokens.loaded_days(spark, store)
+
+
 def bulk_load(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "bulk-load")
     rows = token_audit.token_rows(token_audit.earliest_deliveries(Tables(spark, root).token_audit))

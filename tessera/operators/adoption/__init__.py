@@ -199,3 +199,57 @@ def first_token_delay(agreement: DataFrame, tenant: DataFrame, token_audit: Data
             .select("producer_name", "eservice_id",
                     div("total", F.col("num_of_agreement")).alias("avg_first_token_delta_time__seconds"),
                     "num_of_agreement"))
+
+
+def eservice_adoption_funnel(eservice: DataFrame, agreement: DataFrame, purpose: DataFrame,
+                             purpose_version: DataFrame, token_audit: DataFrame) -> DataFrame:
+    """How far each live e-service's consumers got: subscribed, activated, authorized, using.
+
+    Everything is brought down to one row per (e-service, consumer) before it meets, so
+    tokens count as the distinct agreements that they name.
+    """
+    services = eservice.filter(is_live()).select(F.col("id").alias("eservice_id"),
+                                                 F.col("name").alias("eservice_name"), "producer_id")
+    used = token_audit.select(F.col("agreement_id").alias("id")).distinct().withColumn("is_used", F.lit(True))
+    pair = ["eservice_id", "consumer_id"]
+    subscribed = (agreement.filter(is_live() & F.col("consumer_id").isNotNull())
+                  .select("id", *pair, (F.col("state") == "Active").alias("is_active"))
+                  .join(used, "id", "left").groupBy(*pair)
+                  .agg(F.bool_or("is_active").alias("activated"), F.bool_or("is_used").alias("used")))
+    active = (purpose_version.filter(is_live() & (F.col("state") == "Active"))
+              .select(F.col("purpose_id").alias("id")).distinct())
+    authorized = (purpose.filter(is_live()).join(active, "id", "left_semi").select(*pair).distinct()
+                  .withColumn("has_purpose", F.lit(True)))
+    steps = (subscribed.join(authorized, pair, "left").join(services, "eservice_id", "right")
+             .withColumn("counts", F.col("consumer_id").isNotNull()
+                         & ~F.coalesce(F.col("consumer_id") == F.col("producer_id"), F.lit(False))))
+    return steps.groupBy("eservice_id", "eservice_name").agg(
+        F.count_if("counts").alias("subscribed"),
+        F.count_if(F.col("counts") & F.col("activated")).alias("activated"),
+        F.count_if(F.col("counts") & F.col("activated") & F.col("has_purpose")).alias("authorized"),
+        F.count_if(F.col("counts") & F.col("activated") & F.col("has_purpose") & F.col("used")).alias("using"))
+
+
+def deprecated_version_users(token_audit: DataFrame, eservice_descriptor: DataFrame) -> DataFrame:
+    """Organisations with tokens for a deprecated version of an e-service that has a published one.
+
+    Only tokens of the versions in question are kept and freed of copies.
+    """
+    live = eservice_descriptor.filter(is_live() & F.col("state").isin("Deprecated", "Published"))
+    both = (live.groupBy("eservice_id").agg(F.count_distinct("state").alias("states"))
+            .where("states = 2").select("eservice_id"))
+    versions = live.join(both, "eservice_id").select(
+        F.col("id").alias("descriptor_id"), "eservice_id", "version",
+        (F.col("state") == "Published").alias("is_published"))
+    tokens = (token_audit.select("jwt_id", "descriptor_id", "organization_id", "client_id", "issued_at")
+              .join(versions, "descriptor_id").dropDuplicates(["jwt_id"]))
+    users = (tokens.groupBy("eservice_id", "descriptor_id", "version", "organization_id", "is_published")
+             .agg(F.count("*").alias("tokens"), F.count_distinct("client_id").alias("clients"),
+                  F.max("issued_at").alias("last_issued_at")))
+    current = (users.filter("is_published").select("eservice_id", F.col("organization_id").alias("user")).distinct()
+               .withColumn("uses_published", F.lit(True)))
+    same_user = F.col("organization_id").eqNullSafe(F.col("user"))
+    return (users.filter("not is_published").withColumnRenamed("eservice_id", "service")
+            .join(current, (F.col("service") == F.col("eservice_id")) & same_user, "left")
+            .select(F.col("service").alias("eservice_id"), "descriptor_id", "version", "organization_id", "tokens",
+                    "clients", "last_issued_at", F.coalesce("uses_published", F.lit(False)).alias("uses_published")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import is_live
 from tessera.operators.entities import COMPARED_COLUMNS
-from tessera.operators.inputs import distinct_tokens
+from tessera.operators.inputs import END, distinct_tokens
 
 # Tables whose ``id`` is a declared primary key.
 PRIMARY_KEY_TABLES = ["tenant", "client", "eservice", "eservice_descriptor", "agreement", "purpose",
@@ -125,3 +125,69 @@ def reconcile(read_model: DataFrame, copy: DataFrame, key: str = "id",
                         status.alias("status"),
                         F.when(in_a & in_b, diffs).otherwise(empty).alias("differing_columns"))
     return out.filter((F.col("status") != "different") | (F.size("differing_columns") > 0))
+
+
+# Declared widths in bytes, by table and column.
+MAX_LENGTHS = [
+    ("request_audit", "correlation_id", 36), ("request_audit", "endpoint", 255), ("tenant", "name", 2048),
+    ("client", "name", 2048), ("client", "description", 2048), ("eservice", "name", 2048),
+    ("eservice", "description", 2048), ("eservice_descriptor", "description", 2048), ("purpose", "title", 2048),
+    ("purpose", "description", 2048), ("agreement", "consumer_notes", 2048),
+]
+# Columns that messages must have, the last two only at the end of a request.
+REQUIRED_MESSAGE_COLUMNS = [("timestamp", False), ("http_response_status", True), ("execution_time_ms", True)]
+
+
+def _repeated_kinds() -> F.Column:
+    """How many of an agreement's stamps have a kind that another one has, too."""
+    kinds = F.filter(F.transform("stamps", lambda s: s["kind"]), lambda k: k.isNotNull())
+    return F.size(F.filter(kinds, lambda k: F.size(F.filter(kinds, lambda other: other == k)) > 1))
+
+
+def load_constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that the declared tables forbid, one row per rule, zeros included.
+
+    The rules are missing required values, text of too many bytes, and repeated (agreement, kind)
+    keys among stamps.  All rules of a table are counted in one pass over it.  Repeated
+    messages of the request audit count once; only their keys and which rules they break
+    are shuffled.
+    """
+    rules: dict[str, dict[str, F.Column]] = {}
+    for column, at_end in REQUIRED_MESSAGE_COLUMNS:
+        missing = F.col(column).isNull()
+        rules.setdefault("request_audit", {})[f"not_null:{column}"] = (
+            missing & (F.col("phase") == END) if at_end else missing)
+    for name, column, width in MAX_LENGTHS:
+        rules.setdefault(name, {})[f"max_length:{column}"] = F.octet_length(column) > width
+    results = []
+    for name, broken in rules.items():
+        rows = tables[name]
+        counts = {rule: F.coalesce(condition, F.lit(False)) for rule, condition in broken.items()}
+        if name == "request_audit":
+            rows = rows.groupBy("span_id", "phase").agg(*[F.max(c).alias(rule) for rule, c in counts.items()])
+            counts = {rule: F.col(f"`{rule}`") for rule in counts}
+        found = [(name, rule, F.count_if(c)) for rule, c in counts.items()]
+        if name == "agreement":
+            found.append(("agreement_stamp", "primary_key:agreement_id,kind",
+                          F.coalesce(F.sum(_repeated_kinds()), F.lit(0))))
+        totals = rows.agg(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(rule).alias("rule"),
+                                             n.cast("long").alias("violations")) for t, rule, n in found]).alias("r"))
+        results.append(totals.select(F.inline("r")))
+    return reduce(DataFrame.unionByName, results)
+
+
+def stamp_differences(read_model: DataFrame, copy: DataFrame) -> DataFrame:
+    """Agreement stamps that two states of the agreements hold in different numbers.
+
+    Stamps have no key, so equal ones are counted on each side.  Deleted stamps and those of
+    deleted agreements are left out.
+    """
+    def held(side: DataFrame, name: str, other: str) -> DataFrame:
+        return (side.filter(is_live()).select(F.col("id").alias("agreement_id"), F.inline("stamps"))
+                .filter(is_live()).select("agreement_id", "kind", "who", "delegation_id", "when",
+                                          F.lit(1).alias(name), F.lit(0).alias(other)))
+
+    rows = held(read_model, "in_read_model", "in_copy").unionByName(held(copy, "in_copy", "in_read_model"))
+    return (rows.groupBy("agreement_id", "kind", "who", "delegation_id", "when")
+            .agg(F.sum("in_read_model").alias("in_read_model"), F.sum("in_copy").alias("in_copy"))
+            .where("in_read_model <> in_copy"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import (
+    div,
     minute_slot_epoch,
     round_percent,
     rome_date_parts,
@@ -260,3 +261,36 @@ __all__ = [
     "started_recently", "unmatched_request_spans",
     "approx_distinct_callers_by_service_day", "approx_auth_latency_quantiles", "auth_error_rates",
 ]
+
+
+# Requests in progress are summed up within and across periods of this many milliseconds.
+PERIOD_MS = 3_600_000
+
+
+def peak_concurrent_requests(request_audit: DataFrame) -> DataFrame:
+    """Per UTC day and service: requests begun, the most in progress at a begin, and when first.
+
+    A request adds one at its start and takes it away after its last millisecond.  The running
+    sum is taken within short periods and carried from one to the next, so no task orders all
+    requests of a busy service.
+    """
+    start = F.col("timestamp") - F.col("execution_time_ms")
+    ends = (request_audit.filter((F.col("phase") == END) & F.col("timestamp").isNotNull()
+                                 & (F.col("execution_time_ms") >= 0))
+            .select("span_id", "service", start.alias("start"), "timestamp").dropDuplicates(["span_id"]))
+    changes = ends.select("service", F.inline(F.array(
+        F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), F.lit(1).alias("begun")),
+        F.struct((F.col("timestamp") + 1).alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("begun")))))
+    moments = (changes.groupBy("service", "at").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+               .withColumn("period", div("at", PERIOD_MS)))
+    earlier = Window.partitionBy("service").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (moments.groupBy("service", "period").agg(F.sum("change").alias("change"))
+               .select("service", "period", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("carried")))
+    so_far = (Window.partitionBy("service", "period").orderBy("at")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = (moments.join(carried, ["service", "period"])
+               .withColumn("in_progress", F.sum("change").over(so_far) + F.col("carried")).filter("begun > 0"))
+    return (running.groupBy(utc_date_of_ms("at").alias("day"), "service")
+            .agg(F.sum("begun").alias("requests"), F.max(F.struct("in_progress", (-F.col("at")).alias("before"))).alias("peak"))
+            .select("day", "service", "requests", F.col("peak.in_progress").alias("peak_requests"),
+                    F.timestamp_millis(-F.col("peak.before")).alias("peak_at")))

@@ -36,21 +36,22 @@ def merge_agreement_events(spark: SparkSession, target: str, initial: DataFrame,
 
 
 def dedup_append(stored: DataFrame | None, batch: DataFrame, key: list[str], day: str,
-                 tolerance_days: int | None = None) -> DataFrame:
+                 tolerance_days: int | None = None, first: dt.date | None = None) -> DataFrame:
     """Rows of ``batch`` to append: repeats within the batch and keys already stored removed.
 
     ``day`` names a date column present in both (the stored table's partition
     column).  With ``tolerance_days`` only stored days from the batch's first
     day minus the tolerance are searched, a literal bound Spark turns into
     partition pruning; ``None`` searches the whole table.  A repeat counts as
-    new if its original lies before the first day searched.
+    new if its original lies before the first day searched.  ``first`` is the
+    batch's first day, if the caller knows it.
     """
     fresh = batch.dropDuplicates(key)
     if stored is None:
         return fresh
     known = stored.select(day, *key)
     if tolerance_days is not None:
-        first = batch.agg(F.min(day)).first()[0]
+        first = first or batch.agg(F.min(day)).first()[0]
         if first is None:
             return fresh
         known = known.filter(F.col(day) >= F.lit(first - dt.timedelta(days=tolerance_days)))

@@ -97,6 +97,18 @@ def access_log_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select("line", "reason")
 
 
+def line_fields(line: str) -> Column:
+    """The fields of a line as text, or null if it isn't exactly as the balancer writes it.
+
+    A line has 30 fields parted by single spaces: text without spaces and quotes, or any
+    text without quotes between two of them.  The quotes are left out.
+    """
+    field = r'"[^"]*"|[^ "]+'
+    whole = F.col(line).rlike(rf"\A(?:{field})(?: (?:{field})){{{len(LINE_ORDER) - 1}}}\z")
+    fields = F.regexp_extract_all(line, F.lit(field), F.lit(0))
+    return F.when(whole, F.transform(fields, lambda f: F.replace(f, F.lit('"'), F.lit(""))))
+
+
 def read_log_files(spark, path: str) -> DataFrame:
     """Log files (plain or gzip-compressed text), one line per row, split across tasks."""
     return spark.read.text(path)

@@ -13,6 +13,8 @@ PACKAGES = (
     "tessera.operators.adoption",
     "tessera.operators.traffic",
     "tessera.operators.checks",
+    "tessera.operators.edge",
+    "tessera.operators.grants",
     "tessera.operators.capacity",
     "tessera.operators.quality",
     "tessera.operators.entities",
