@@ -402,12 +402,25 @@ def report_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_all(spark, Tables(spark, root), run_dir(spark, "reports"))
 
 
+def _stored_unused_services(spark: SparkSession, t: Tables) -> str:
+    path = run_dir(spark, "unused-services")
+    incremental.store_unused_services(path, adoption.unused_services_by_producer(
+        t.eservice, t.tenant, t.token_audit, t.agreement))
+    return path
+
+
 def changed_group_recompute(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    store, name = run_dir(spark, "reports"), "unused_services_by_producer"
-    stored = refresh.replace_table(spark, adoption.unused_services_by_producer(
-        t.eservice, t.tenant, t.token_audit, t.agreement), store, name)
-    new_agreement = entities.agreement_event_upsert(t.agreement, t.agreement_event)
-    refreshed = incremental.recompute_changed_groups(stored, t.eservice, t.tenant, t.token_audit,
-                                                     t.agreement, new_agreement)
-    return refresh.replace_table(spark, refreshed, store, name)
+    path = _stored_unused_services(spark, t)
+    agreement = entities.agreement_event_upsert(t.agreement, t.agreement_event)
+    changed = incremental.changed_agreements(t.agreement, agreement)
+    producers = incremental.producers_of_agreements(changed, t.eservice, t.tenant, t.token_audit)
+    return incremental.recompute_groups(spark, path, producers, t.eservice, t.tenant, t.token_audit, agreement)
+
+
+def catalogue_change_refresh(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    path = _stored_unused_services(spark, t)
+    eservice = incremental.service_states(t.eservice, t.eservice_event)
+    producers = incremental.producers_of_services(t.eservice, eservice, t.tenant)
+    return incremental.recompute_groups(spark, path, producers, eservice, t.tenant, t.token_audit, t.agreement)

@@ -77,7 +77,8 @@ def clients_inactive_since(client: DataFrame, tenant: DataFrame, token_audit: Da
 
 # ---------------------------------------------------------------- services
 
-def _other_tenant_agreements(agreement: DataFrame, live_only: bool) -> DataFrame:
+def other_tenant_agreements(agreement: DataFrame, live_only: bool) -> DataFrame:
+    """Ids of the agreements whose consumer isn't their producer."""
     a = agreement.filter(F.col("consumer_id") != F.col("producer_id"))
     if live_only:
         a = a.filter(is_live())
@@ -89,7 +90,7 @@ def service_token_counts(eservice: DataFrame, tenant: DataFrame, token_audit: Da
     """Tokens each live e-service received from other tenants under live agreements."""
     per_agreement = (distinct_tokens(token_audit, "eservice_id", "agreement_id")
                      .groupBy("eservice_id", "agreement_id").agg(F.count(F.lit(1)).alias("n")))
-    counts = (per_agreement.join(_other_tenant_agreements(agreement, True), "agreement_id", "left_semi")
+    counts = (per_agreement.join(other_tenant_agreements(agreement, True), "agreement_id", "left_semi")
               .groupBy("eservice_id").agg(F.sum("n").alias("number_of_usage")))
     return (live_services(eservice, tenant).join(counts, "eservice_id", "left")
             .select("producer_name", "eservice_id",
@@ -119,7 +120,7 @@ def service_last_token(eservice: DataFrame, tenant: DataFrame, token_audit: Data
     """
     per_agreement = (token_audit.groupBy("eservice_id", "agreement_id")
                      .agg(F.max("issued_at").alias("last_issued_at")))
-    last = (per_agreement.join(_other_tenant_agreements(agreement, False), "agreement_id", "left_semi")
+    last = (per_agreement.join(other_tenant_agreements(agreement, False), "agreement_id", "left_semi")
             .groupBy("eservice_id").agg(F.max("last_issued_at").alias("last_issued_at")))
     return (live_services(eservice, tenant).join(last, "eservice_id", "left")
             .withColumn("last_issued_at", F.coalesce("last_issued_at", F.lit(-1).cast("long")))

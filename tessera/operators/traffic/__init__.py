@@ -79,14 +79,27 @@ def client_ip_spans(request_audit: DataFrame, token_audit: DataFrame) -> DataFra
     only those meet in the join; a reused correlation id multiplies aggregated
     rows, never raw messages.
     """
-    begins = (request_audit
-              .filter((F.col("phase") == BEGIN) & F.col("timestamp").isNotNull()
-                      & (F.col("service") == AUTH_SERVICE) & F.col("correlation_id").isNotNull())
-              .groupBy("correlation_id", "requester_ip_address")
-              .agg(F.max("timestamp").alias("latest_ts"), F.min("timestamp").alias("oldest_ts")))
-    holders = (token_audit.filter(F.col("correlation_id").isNotNull())
-               .select("correlation_id", "client_id").distinct())
-    return (begins.join(holders, "correlation_id")
+    return spans_of_pairs(call_spans(request_audit), token_holders(token_audit))
+
+
+def call_spans(request_audit: DataFrame) -> DataFrame:
+    """First and last begin of an authorization call per correlation id and address."""
+    return (request_audit
+            .filter((F.col("phase") == BEGIN) & F.col("timestamp").isNotNull()
+                    & (F.col("service") == AUTH_SERVICE) & F.col("correlation_id").isNotNull())
+            .groupBy("correlation_id", "requester_ip_address")
+            .agg(F.max("timestamp").alias("latest_ts"), F.min("timestamp").alias("oldest_ts")))
+
+
+def token_holders(token_audit: DataFrame) -> DataFrame:
+    """The clients that hold a token of each correlation id."""
+    return (token_audit.filter(F.col("correlation_id").isNotNull())
+            .select("correlation_id", "client_id").distinct())
+
+
+def spans_of_pairs(calls: DataFrame, holders: DataFrame) -> DataFrame:
+    """Calls and token holders with equal correlation ids, as spans per client and address."""
+    return (calls.join(holders, "correlation_id")
             .groupBy("client_id", F.col("requester_ip_address").alias("ips"))
             .agg(F.max("latest_ts").alias("latest_ts"), F.min("oldest_ts").alias("oldest_ts")))
 

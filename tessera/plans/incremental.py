@@ -33,6 +33,7 @@ from tessera.operators.inputs import (
     live_clients,
     live_services,
 )
+from tessera.plans.buckets import BUCKETS, buckets_of, read_buckets, replace_buckets
 
 LOG = "_commits"
 VERSION = "version"
@@ -250,25 +251,57 @@ def changed_agreements(old_agreement: DataFrame, new_agreement: DataFrame) -> Da
             .distinct().withColumnRenamed("id", "agreement_id"))
 
 
-def recompute_changed_groups(stored: DataFrame, eservice: DataFrame, tenant: DataFrame,
-                             token_audit: DataFrame, old_agreement: DataFrame,
-                             new_agreement: DataFrame) -> DataFrame:
-    """Refresh the unused-services report after agreement changes, touching only affected groups.
+def producers_of_agreements(changed: DataFrame, eservice: DataFrame, tenant: DataFrame,
+                            token_audit: DataFrame) -> DataFrame:
+    """Producer names whose unused services may change with the agreements in ``changed``.
 
-    An agreement change can only change whether its tokens count, so the
-    groups touched are the producer names of the e-services those tokens
-    name; names come from the unchanged e-service and tenant tables, so the
-    old and new keys coincide.  Touched groups are recomputed from scratch,
-    every other stored row is kept as it is.
+    An agreement can only change whether its tokens count, so these are the producers of the
+    e-services that its tokens name.
     """
-    changed = changed_agreements(old_agreement, new_agreement)
-    services = live_services(eservice, tenant)
-    touched_services = (token_audit.select("agreement_id", "eservice_id").distinct()
-                        .join(changed, "agreement_id", "left_semi").select("eservice_id").distinct())
-    touched = (services.join(touched_services, "eservice_id", "left_semi")
-               .select("producer_name").distinct())
-    in_groups = services.join(touched, "producer_name", "left_semi").select(F.col("eservice_id").alias("id"))
-    fresh = adoption.unused_services_by_producer(eservice.join(in_groups, "id", "left_semi"), tenant,
-                                                 token_audit, new_agreement)
-    kept = stored.join(touched, "producer_name", "left_anti")
-    return kept.unionByName(fresh)
+    used = (token_audit.select("agreement_id", "eservice_id").distinct()
+            .join(changed, "agreement_id", "left_semi").select("eservice_id").distinct())
+    return (live_services(eservice, tenant).join(used, "eservice_id", "left_semi")
+            .select("producer_name").distinct())
+
+
+def service_states(eservice: DataFrame, eservice_event: DataFrame) -> DataFrame:
+    """``id``, ``name``, ``producer_id`` and ``deleted`` of every e-service after its events.
+
+    The highest version wins; on a tie the stored row, then the event with the smallest offset.
+    """
+    def state(offset, deleted) -> F.Column:
+        return F.struct(F.col("metadata_version").alias("version"), (-offset).alias("order"), "name", "producer_id",
+                        deleted.alias("deleted")).alias("s")
+
+    rows = eservice.select("id", state(F.lit(-1).cast("long"), F.col("deleted"))).union(eservice_event.select(
+        "id", state(F.col("event_offset"), F.col("event_type") == "eservice.deleted")))
+    return rows.groupBy("id").agg(F.max("s").alias("s")).select("id", "s.name", "s.producer_id", "s.deleted")
+
+
+def producers_of_services(before: DataFrame, after: DataFrame, tenant: DataFrame) -> DataFrame:
+    """Producer names that gain or lose a live e-service between two states: the old and the new ones."""
+    old, new = (live_services(side, tenant).select("eservice_id", "producer_name") for side in (before, after))
+    return old.exceptAll(new).union(new.exceptAll(old)).select("producer_name").distinct()
+
+
+def store_unused_services(path: str, report: DataFrame) -> None:
+    """Store the unused-services report in buckets of producer names."""
+    replace_buckets(report, path, "producer_name", list(range(BUCKETS)))
+
+
+def recompute_groups(spark: SparkSession, path: str, producers: DataFrame, eservice: DataFrame, tenant: DataFrame,
+                     token_audit: DataFrame, agreement: DataFrame) -> DataFrame:
+    """Recompute the stored unused-services report for some producer names, and return what is stored.
+
+    Names without a live e-service disappear.  Only the buckets of these names are rewritten.
+    """
+    producers = producers.checkpoint()
+    touched = buckets_of(producers, "producer_name")
+    if touched:
+        services = (live_services(eservice, tenant).join(producers, "producer_name", "left_semi")
+                    .select(F.col("eservice_id").alias("id")))
+        fresh = adoption.unused_services_by_producer(eservice.join(services, "id", "left_semi"), tenant,
+                                                     token_audit, agreement)
+        kept = read_buckets(spark, path, touched).join(producers, "producer_name", "left_anti")
+        replace_buckets(kept.unionByName(fresh), path, "producer_name", touched)
+    return read_buckets(spark, path)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tessera.operators import entities
-from tessera.plans import refresh
+from tessera.plans.buckets import BUCKETS, buckets_of, read_buckets, replace_buckets
 
 AGREEMENTS, STAMPS = "agreement", "agreement_stamp"
 
@@ -18,21 +19,25 @@ def merge_agreement_events(spark: SparkSession, target: str, initial: DataFrame,
                            events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge snapshot events into the agreements and stamps stored under ``target``.
 
-    ``initial`` is the state to start from while nothing is stored.  Returns the
-    stored agreements and stamps.  Stamps are replaced first: a run that stops
-    between the two is completed by merging the same events again.
+    ``initial`` is the state to start from while nothing is stored.  Later merges read and
+    rewrite only the buckets of the agreements that have events.  Batches come in the order of
+    their offsets, and may come again.  Returns the stored agreements and stamps.  Stamps are replaced first: a run that stops between the two is
+    completed by merging the same events again.
     """
-    stored = refresh.current_version(spark, target, AGREEMENTS)
-    current = spark.read.parquet(stored) if stored else initial
-    stamps = entities.agreement_stamp_cascade(current, events)
-    earlier = refresh.current_version(spark, target, STAMPS)
-    if earlier:
-        # a kind that the current snapshot lacks was marked deleted when it was dropped
-        dropped = spark.read.parquet(earlier).join(stamps, ["agreement_id", "kind"], "left_anti")
-        stamps = stamps.unionByName(dropped)
-    stamps = refresh.replace_table(spark, stamps, target, STAMPS)
-    merged = entities.agreement_event_upsert(current, events)
-    return refresh.replace_table(spark, merged, target, AGREEMENTS), stamps
+    agreements_path, stamps_path = os.path.join(target, AGREEMENTS), os.path.join(target, STAMPS)
+    touched = buckets_of(events, "id")
+    current = read_buckets(spark, agreements_path, touched)
+    if current is None:
+        current, touched = initial, list(range(BUCKETS))
+    if touched:
+        stamps = entities.agreement_stamp_cascade(current, events)
+        earlier = read_buckets(spark, stamps_path, touched)
+        if earlier is not None:
+            # a kind that the current snapshot lacks was marked deleted when it was dropped
+            stamps = stamps.unionByName(earlier.join(stamps, ["agreement_id", "kind"], "left_anti"))
+        replace_buckets(stamps, stamps_path, "agreement_id", touched)
+        replace_buckets(entities.agreement_event_upsert(current, events), agreements_path, "id", touched)
+    return read_buckets(spark, agreements_path), read_buckets(spark, stamps_path)
 
 
 def dedup_append(stored: DataFrame | None, batch: DataFrame, key: list[str], day: str,

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Folders of local sessions that name none, by application.
+_own_dirs: dict[str, str] = {}
 
 
 def build_session(app_name: str = "tessera", master: str | None = None,
@@ -36,13 +38,13 @@ def shared_dir(spark: SparkSession) -> str:
     can reach.  Only a local-mode session without the setting gets a fresh
     folder of its own; a cluster session without it is an error.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY)
+    path = (spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_KEY)
+            or _own_dirs.get(spark.sparkContext.applicationId))
     if not path:
         master = spark.sparkContext.master or ""
         if not master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="tessera-")
-        spark.conf.set(CHECKPOINT_KEY, path)
+        path = _own_dirs[spark.sparkContext.applicationId] = tempfile.mkdtemp(prefix="tessera-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -22,6 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from tessera.operators import entities
 from tessera.operators.inputs import AUTH_SERVICE, client_names, valid_end
 from tessera.operators.traffic import MEASURES, SLOT, call_measures
+from tessera.plans.buckets import BUCKET, BUCKETS, buckets_of, read_buckets, replace_buckets, with_bucket
 from tessera.plans.incremental import VersionedStore
 from tessera.sources import request_audit, token_audit
 from tessera.sources.schemas import schema
@@ -72,49 +73,45 @@ def agreement_event_stream_upsert(spark: SparkSession, source: str, initial: Dat
                                   processing_time: str | None = None) -> StreamingQuery:
     """Keep the agreement table and its stamps current from the change-event stream.
 
-    The state keeps each agreement's winning snapshot with its ordering key,
-    so merging a batch is the same associative ``max`` as the batch upsert and
-    the result does not depend on how events are cut into batches.  Stamps
-    of the agreements a batch touches are recomputed from their stored
-    events, marking dropped stamps deleted.
+    The state keeps each agreement's winning snapshot with its ordering key, so merging a
+    batch is the same associative ``max`` as the batch upsert and the result does not depend on
+    how events are cut into batches.  Stamps of the agreements that a batch changes are
+    recomputed from their stored events.  Everything is cut into buckets of agreements, and a
+    batch reads and rewrites only those that it touches.  One that runs again changes nothing.
     """
     stream = file_stream(spark, source, schema("agreement_event"), max_files_per_trigger)
+    state_path, stamps_path, events_path = (os.path.join(store, name) for name in ("state", "stamps", "events"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        versions = VersionedStore(s, store)
-        tag = f"batch-{batch_id}"
-        if versions.committed(tag):
-            return
-        version = versions.new_version()
-        events = versions.append("events", version, batch.dropDuplicates(["id", "event_offset"]))
-        state = versions.latest("state")
+        part = os.path.join(events_path, f"batch={batch_id}")
+        (with_bucket(batch.dropDuplicates(["id", "event_offset"]), "id")
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(part))
+        events = s.read.schema(stream.schema).parquet(part)
+        changed, touched = events.select("id").distinct(), buckets_of(events, "id")
+        state, stamps = read_buckets(s, state_path, touched), read_buckets(s, stamps_path, touched)
         if state is None:
+            touched = list(range(BUCKETS))
             state = entities.merge_keyed(entities.keyed_snapshots(initial, events.limit(0)))
+            stamps = entities.agreement_stamp_cascade(initial, events.limit(0))
+        history = (s.read.parquet(events_path).where(F.col(BUCKET).isin(touched))
+                   .join(changed, "id", "left_semi"))
+        fresh = entities.agreement_stamp_cascade(initial.join(changed, "id", "left_semi"), history)
+        kept = stamps.join(changed.withColumnRenamed("id", "agreement_id"), "agreement_id", "left_anti")
+        replace_buckets(kept.unionByName(fresh), stamps_path, "agreement_id", touched)
         merged = entities.merge_keyed(state.unionByName(entities.keyed_snapshots(None, events)))
-        versions.snapshot("state", version, merged)
-        touched = events.select("id").distinct()
-        history = versions.read_all("events")
-        history = events if history is None else history.unionByName(events)
-        history = history.join(touched, "id", "left_semi")
-        fresh = entities.agreement_stamp_cascade(initial.join(touched, "id", "left_semi"), history)
-        old = versions.latest("stamps")
-        if old is None:
-            old = entities.agreement_stamp_cascade(initial, events.limit(0))
-        kept = old.join(touched.withColumnRenamed("id", "agreement_id"), "agreement_id", "left_anti")
-        versions.snapshot("stamps", version, kept.unionByName(fresh))
-        versions.commit(tag, version)
+        replace_buckets(merged, state_path, "id", touched)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, processing_time)
 
 
 def stored_agreements(spark: SparkSession, store: str) -> DataFrame:
     """The agreement table as last merged by the stream."""
-    return entities.unkey(VersionedStore(spark, store).latest("state"))
+    return entities.unkey(read_buckets(spark, os.path.join(store, "state")))
 
 
 def stored_agreement_stamps(spark: SparkSession, store: str) -> DataFrame:
-    return VersionedStore(spark, store).latest("stamps")
+    return read_buckets(spark, os.path.join(store, "stamps"))
 
 
 # ---------------------------------------------------------------- stream deduplication

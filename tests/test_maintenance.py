@@ -4,6 +4,7 @@ import datetime as dt
 
 from tessera.operators import entities
 from tessera.plans import refresh
+from tessera.plans.buckets import read_buckets
 from tessera.plans.maintenance import (AGREEMENTS, STAMPS, dedup_append, flatten_snapshot,
                                        merge_agreement_events)
 from tessera.sources.scan import Tables
@@ -43,7 +44,7 @@ def test_stored_agreements_and_stamps_after_two_batches_and_a_replay(spark, odd,
     wanted = {AGREEMENTS: entities.agreement_event_upsert(t.agreement, t.agreement_event),
               STAMPS: entities.agreement_stamp_cascade(t.agreement, t.agreement_event)}
     for name, whole in wanted.items():
-        stored = refresh.read_report(spark, scratch_dir, name).select(*whole.columns)
+        stored = read_buckets(spark, f"{scratch_dir}/{name}").select(*whole.columns)
         assert stored.exceptAll(whole).count() == whole.exceptAll(stored).count() == 0
 
 
