@@ -6,7 +6,9 @@ that any shingle has there.  As the ranks of one shingle all differ, signatures
 vary less than with independent hashes, and a document stops as soon as no
 further rank can win, which long ones do after one or two.
 
-Documents that agree in all components of a band are candidates.  In each
+Documents that agree in all components of a band are candidates.  Sets of a few
+shingles also meet by the shingles themselves, so that none of their links is left to
+chance.  In each
 bucket, the members are compared with two leaders on their full shingle sets,
 which groups copies without looking at their pairs.  Only members that this
 leaves in different groups are then compared with one another.  Set sizes and a
@@ -33,14 +35,12 @@ LEAST_PERCENT = 75
 #: Components of a signature, a prime; four make a band, and the last three stay unused.
 COMPONENTS = 127
 BAND = 4
-#: Bits in which the signatures of linked documents may differ, of 8 for each component.
-#: At the limit it is 127 on average with a standard error of 21.
-MOST_BITS = 212
-#: Words of 64 bits in a packed signature and in a parity map.
+#: Sets of up to this many shingles also meet by their shingles.
+FEW = 16
+#: Words of 64 bits in a parity map.
 PACKED = 16
 
-SIGNED = ("doc_id long, n_shingles long, same binary, bands array<long>, signature array<long>, "
-          "parity array<long>")
+SIGNED = "doc_id long, n_shingles long, same binary, bands array<long>, parity array<long>"
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -95,6 +95,17 @@ def band_hashes(low: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def rare_shingles(shingles: np.ndarray) -> list[int]:
+    """Sorted shingles of which two linked sets have at least one in common.
+
+    Linked sets share the least percentage of each of them.  If one set's first shingles, as
+    many as may be missing in the other and one more, had none in common with the other's,
+    too many would be missing.
+    """
+    missing = len(shingles) * (100 - LEAST_PERCENT) // 100
+    return mix(shingles[:missing + 1] ^ np.uint64(0x2545F491)).astype(np.int64).tolist()
+
+
 def parity_maps(sets: list[np.ndarray]) -> np.ndarray:
     """For each set, which bits an odd number of its shingles fall on, of 64 * PACKED bits.
 
@@ -113,23 +124,20 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, last in text_slices(batch["text"]):
             sets = shingle_sets(batch["text"][first:last])
-            low = signatures(sets)
-            packed = np.zeros((len(low), COMPONENTS + 1), np.uint8)
-            packed[:, :COMPONENTS] = low
-            bands = [b if len(s) else [] for b, s in zip(band_hashes(low).tolist(), sets)]
+            bands = [b + (rare_shingles(s) if len(s) <= FEW else []) if len(s) else []
+                     for b, s in zip(band_hashes(signatures(sets)).tolist(), sets)]
             same = [np.array([s.sum(), mix(s ^ np.uint64(77)).sum(), len(s)], np.uint64).tobytes()
                     for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"][first:last], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(same, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
-                 pa.array(packed.view(np.int64).tolist(), pa.list_(pa.int64())),
                  pa.array(parity_maps(sets).tolist(), pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "same", "bands", "signature", "parity"])
+                names=["doc_id", "n_shingles", "same", "bands", "parity"])
 
 
 def _sketch() -> Column:
     """What ``_agree`` reads of a document."""
-    return F.struct("n_shingles", "signature", "parity")
+    return F.struct("n_shingles", "parity")
 
 
 def _agree(x: str, y: str) -> Column:
@@ -138,14 +146,11 @@ def _agree(x: str, y: str) -> Column:
     Sizes and parity maps rule out no link: sets of a and b shingles that share
     the least percentage p differ in at most (a + b) * (100 - p) / (100 + p).
     """
-    def bits(part: str) -> Column:
-        apart = F.zip_with(f"{x}.{part}", f"{y}.{part}", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-        return F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
-
+    apart = F.zip_with(f"{x}.parity", f"{y}.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    bits = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     sizes = F.least(a, b) * 100 >= F.greatest(a, b) * LEAST_PERCENT
-    differ = bits("parity") * (100 + LEAST_PERCENT) <= (a + b) * (100 - LEAST_PERCENT)
-    return sizes & differ & (bits("signature") <= MOST_BITS)
+    return sizes & (bits * (100 + LEAST_PERCENT) <= (a + b) * (100 - LEAST_PERCENT))
 
 
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,8 +182,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     Null, empty and wordless texts link with nothing.  Rows that repeat an id
     are one document.  A null id has a null component and is kept.  An empty
-    table gives no rows.  Every link is confirmed on the full sets, but a pair
-    at exactly the limit may be missed: about 1 in 5,000 if it shares 3 of 4 shingles.
+    table gives no rows.  Every link is confirmed on the full sets.  Links between sets of
+    up to 16 shingles are all found; of larger ones, a pair at exactly the limit is missed
+    about once in 100,000.
     """
     shared_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
@@ -228,9 +234,15 @@ def _all_apart(apart: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without those whose group has a document of smaller id."""
-    surplus = near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("surplus"))
-    return docs.join(surplus.distinct(), F.col("doc_id").cast("long") == F.col("surplus"), "left_anti")
+    """The rows of ``docs``, all columns, without those whose group has a document of smaller id.
+
+    Rows with a null id or without words stay, and so do rows that repeat the id of a
+    document that stays.  An empty table gives no rows.
+    """
+    surplus = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    rows = docs.select(F.struct("*").alias("doc"))
+    return (rows.join(surplus, F.col("doc.doc_id").cast("long") == F.col("doc_id"), "left_anti")
+            .select("doc.*"))
 
 
 def _confirmed(pairs: DataFrame, reps: DataFrame, texts: DataFrame) -> DataFrame:

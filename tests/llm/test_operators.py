@@ -87,6 +87,26 @@ def test_near_duplicates_match_brute_force(spark, corpus):
     assert near_duplicates.near_duplicate_groups(documents(spark, [])).count() == 0
 
 
+def test_links_between_short_texts_are_never_missed():
+    draw = np.random.default_rng(8)
+    for size in (4, 8, 12, 16):
+        common = size * 3 // 4
+        for _ in range(20_000 // size):
+            hashes = draw.integers(1, 2**63, size, dtype=np.uint64)
+            for x, y in ((hashes, hashes[:common]), (hashes[1:], hashes[:size - 1])):
+                if len(np.intersect1d(x, y)) * 4 >= 3 * size:
+                    met = map(set, map(near_duplicates.rare_shingles, (np.sort(x), np.sort(y))))
+                    assert set.intersection(*met)
+
+
+def test_surplus_documents_go_whatever_their_columns_are_called(spark):
+    docs = documents(spark, [(1, "a b"), (2, "A b"), (2, "A b"), (3, "c"), (None, "a b"), (4, None)])
+    docs = docs.withColumnRenamed("size", "surplus")
+    left = near_duplicates.drop_near_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted(str(r.doc_id) for r in left.collect()) == ["1", "3", "4", "None"]
+
+
 def test_signatures_estimate_similarity():
     hashes = np.random.default_rng(1).integers(1, 2**63, 900, dtype=np.uint64)
     low = near_duplicates.signatures([np.sort(hashes[:600]), np.sort(hashes[150:750])])
