@@ -1,22 +1,24 @@
 """Removal of passages that an earlier document has already said.
 
 A window is a fixed number of neighbouring words.  Documents are grouped into
-blocks by ranges of their id, so an earlier block holds only smaller ids.
+blocks of about equal text by ranges of their id, so an earlier block holds only
+smaller ids.
 Three steps follow:
 
 1. Confirm recurring passages.  Each block sends the hash of every distinct
    window to the shard that owns it, packed and sorted; the shard answers with
    one bit for each: does an earlier block have it?  A passage that very many
    documents share costs one hash for each block.
-2. Compile automata.  Neighbouring windows that an earlier document has make a
-   passage, and each block builds an Aho-Corasick automaton of its passages.
+2. Compile automata.  Recurring windows that always stand together make a phrase,
+   and each block builds an Aho-Corasick automaton that has each phrase once.
 3. Locate every occurrence.  All documents of the block stream through its
-   automaton, and the words of every passage found go.
+   automaton, and the words of every phrase found in a later document than its
+   owner go.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import ahocorasick
@@ -31,6 +33,8 @@ from tessera.llm.words import Words, find_words, run_hashes, word_hashes
 WINDOW = 13
 #: Text bytes of a block, all of which one task holds.
 BLOCK_BYTES = 8 << 20
+#: Ranges of ids that are measured for each block; one range is never cut.
+BLOCK_RANGES = 8
 #: Text bytes whose windows one shard compares.
 SHARD_BYTES = 24 << 20
 
@@ -73,35 +77,48 @@ def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
-def recurring_words(windows: Windows, earlier: np.ndarray, doc_ids: np.ndarray,
-                    width: int) -> np.ndarray:
-    """Which words lie in a confirmed window.
+def recurring_phrases(windows: Windows, earlier: np.ndarray,
+                      doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrases to search for, each once: its first window, its words and its owner.
 
-    That is one which an earlier block has (``earlier`` tells for each distinct
-    window) or, as documents stand in the order of their ids, an earlier
-    document of this one.
+    A window recurs if an earlier block has it (``earlier`` tells for each distinct
+    window) or if it stands in documents of different ids.  Windows that follow each
+    other wherever either of them stands make one phrase, so whoever has one of
+    a phrase's windows has the whole phrase.  The owner is the smallest id that has it.
     """
-    owner = np.where(earlier, EARLIER, doc_ids[windows.doc[windows.first]])
-    begin = windows.start[owner[windows.which] < doc_ids[windows.doc]]
-    marks = np.zeros(len(windows.codes) + 1, np.int64)
-    marks[begin] += 1
-    marks[begin + width] -= 1
-    return np.cumsum(marks[:-1]) > 0
-
-
-def _runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of true values begin and end."""
-    wide = np.concatenate([[False], inside, [False]])
-    borders = np.flatnonzero(wide[1:] != wide[:-1])
-    return borders[::2], borders[1::2]
-
-
-def compiled(passages: Iterator[tuple[str, int, int]]) -> ahocorasick.Automaton | None:
-    """An automaton of the passages (text, words, document), each with its smallest document."""
+    which, first = windows.which, windows.first
+    if not len(which):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    ids = doc_ids[windows.doc]
+    # documents stand in the order of their ids, so a window's first place has its smallest
+    owner = np.where(earlier, EARLIER, ids[first])
+    recurs = np.zeros(len(first), bool)
+    recurs[which[owner[which] < ids]] = True
+
+    joined = windows.doc[1:] == windows.doc[:-1]
+    before = np.concatenate([[-1], np.where(joined, which[:-1], -1)])
+    after = np.concatenate([np.where(joined, which[1:], -1), [-1]])
+
+    def constant(neighbour: np.ndarray) -> np.ndarray:
+        """Each distinct window's neighbour if it is the same everywhere, else -1."""
+        found = neighbour[first]
+        found[which[neighbour != found[which]]] = -1
+        return found
+
+    previous, following = constant(before), constant(after)
+    goes_on = ((previous >= 0) & (following[previous] == np.arange(len(first)))
+               & (owner[previous] == owner))
+    heads = np.flatnonzero(~goes_on[which])
+    sizes = np.diff(np.append(heads, len(which))) + WINDOW - 1
+    wanted = recurs[which[heads]] & (first[which[heads]] == heads)
+    return heads[wanted], sizes[wanted], owner[which[heads[wanted]]]
+
+
+def compiled(phrases: Iterable[tuple[str, int, int]]) -> ahocorasick.Automaton | None:
+    """An automaton of the phrases (text, words, owner)."""
     automaton = ahocorasick.Automaton()
-    for passage, size, doc_id in passages:
-        if passage not in automaton:
-            automaton.add_word(passage, (size, doc_id))
+    for phrase, size, owner in phrases:
+        automaton.add_word(phrase, (size, owner))
     if not len(automaton):
         return None
     automaton.make_automaton()
@@ -110,15 +127,15 @@ def compiled(passages: Iterator[tuple[str, int, int]]) -> ahocorasick.Automaton
 
 def located(texts: list[str], words: Words, automaton: ahocorasick.Automaton,
             doc_ids: np.ndarray) -> np.ndarray:
-    """Which words lie in a passage that was confirmed for this or an earlier document."""
+    """Which words lie in a phrase that a document of smaller id owns."""
     marks = np.zeros(len(words.starts) + 1, np.int64)
     sizes = words.ends - words.starts + 1
     for doc, (text, doc_id) in enumerate(zip(texts, doc_ids.tolist())):
-        found = [(at, size) for at, (size, owner) in automaton.iter(text) if owner <= doc_id]
+        found = [(at, size) for at, (size, owner) in automaton.iter(text) if owner < doc_id]
         if found:
             at, size = np.array(found).T
             first = words.first[doc]
-            # a passage ends on the space after its last word
+            # a phrase ends on the space after its last word
             end = first + np.searchsorted(np.cumsum(sizes[first:words.first[doc + 1]]), at) + 1
             np.add.at(marks, end - size, 1)
             np.add.at(marks, end, -1)
@@ -126,24 +143,20 @@ def located(texts: list[str], words: Words, automaton: ahocorasick.Automaton,
 
 
 def repeated_words(windows: Windows, earlier: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Compile the block's recurring passages and stream all its documents through them."""
+    """Compile the block's recurring phrases and stream all its documents through them."""
     words = windows.words
     borders = [*(int(words.starts[f]) if f < len(words.starts) else len(words.data)
                  for f in words.first[:-1]), len(words.data)]
     # single spaces around all words, and one character for each byte
     texts = [b" ".join([b"", *words.data[a:b].tobytes().split(), b""]).decode("latin-1")
              for a, b in zip(borders, borders[1:])]
-    confirmed = recurring_words(windows, earlier, doc_ids, WINDOW)
     places = np.concatenate([[0], np.cumsum(words.ends - words.starts + 1)])
-
-    def passages() -> Iterator[tuple[str, int, int]]:
-        for doc, doc_id in enumerate(doc_ids.tolist()):
-            first, last = words.first[doc], words.first[doc + 1]
-            for begin, end in zip(*_runs(confirmed[first:last])):
-                a, b = places[[first + begin, first + end]] - places[first]
-                yield texts[doc][a:b + 1], int(end - begin), doc_id
-
-    automaton = compiled(passages())
+    heads, sizes, owners = recurring_phrases(windows, earlier, doc_ids)
+    docs, begins = windows.doc[heads], windows.start[heads]
+    shift = places[words.first[docs]]
+    automaton = compiled((texts[doc][a:b + 1], size, owner) for doc, a, b, size, owner in zip(
+        docs.tolist(), (places[begins] - shift).tolist(), (places[begins + sizes] - shift).tolist(),
+        sizes.tolist(), owners.tolist()))
     if automaton is None:
         return np.zeros(len(windows.codes), bool)
     return located(texts, words, automaton, doc_ids)
@@ -158,6 +171,44 @@ def _without(words: Words, doc: int, removed: np.ndarray) -> str:
                      for a, b in zip(borders[::2], borders[1::2])).decode("utf-8")
 
 
+def _block_bounds(docs: DataFrame) -> tuple[np.ndarray, int]:
+    """The last id of each block but the last, and the text bytes of all documents.
+
+    Quantiles of the ids cut the documents into several ranges for each block, and
+    neighbouring ranges make a block until it has its bytes.  The driver holds one
+    number for each range.
+    """
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    total = docs.agg(F.sum(size)).first()[0] or 0
+    ranges = BLOCK_RANGES * -(-total // BLOCK_BYTES)
+    if ranges <= BLOCK_RANGES:
+        return np.zeros(0, np.int64), total
+    doc_id = F.col("doc_id").cast("long")
+    cuts = docs.select(F.percentile_approx(doc_id, [k / ranges for k in range(1, ranges)],
+                                           F.lit(4 * ranges))).first()[0]
+    cuts = np.unique(np.array(cuts or [], np.int64))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(len(cuts) + 1, np.int64)
+        for batch in batches:
+            np.add.at(held, np.searchsorted(cuts, batch["doc_id"].to_numpy()), batch["size"].to_numpy())
+        some = np.flatnonzero(held)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(held[some])], names=["part", "size"])
+
+    sizes = np.zeros(len(cuts) + 1, np.int64)
+    known = docs.where(doc_id.isNotNull()).select(doc_id.alias("doc_id"), size.alias("size"))
+    for part, held in (known.mapInArrow(measure, "part long, size long")
+                       .groupBy("part").agg(F.sum("size")).collect()):
+        sizes[part] = held
+    bounds, held = [], 0
+    for cut, size_before, size_after in zip(cuts.tolist(), sizes.tolist(), sizes[1:].tolist()):
+        held += size_before
+        if held + size_after > BLOCK_BYTES:
+            bounds.append(cut)
+            held = 0
+    return np.array(bounds, np.int64), total
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove each word in a window of 13 words that also stands in a document of smaller id.
 
@@ -171,22 +222,18 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     a null id take no part and have null counts.  Rows that repeat an id are not
     earlier than each other.  An empty table gives no rows.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    total, count = docs.agg(F.sum(size), F.count("doc_id")).first()
-    blocks = max(1, -(-(total or 0) // BLOCK_BYTES))
-    shards = max(1, -(-(total or 0) // SHARD_BYTES))
-    bounds = np.unique(np.array(docs.select(F.percentile_approx(
-        F.col("doc_id").cast("long"), [k / blocks for k in range(1, blocks)],
-        F.lit(20 * blocks))).first()[0] if blocks > 1 and count else [], np.int64))
-
+    bounds, total = _block_bounds(docs)
+    shards = max(1, -(-total // SHARD_BYTES))
     schema = docs.select(F.struct("*").alias("doc"), F.lit(0).alias("block")).schema
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc"].field("doc_id").cast(pa.int64()).fill_null(EARLIER).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(np.searchsorted(bounds, ids).astype(np.int32))],
-                names=["doc", "block"])
+            # documents without an id search nothing, so they are dealt out evenly
+            block = np.where(ids == EARLIER, np.arange(len(ids)) % (len(bounds) + 1),
+                             np.searchsorted(bounds, ids))
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(block.astype(np.int32))],
+                                             names=["doc", "block"])
 
     placed = docs.select(F.struct("*").alias("doc")).mapInArrow(place, schema)
 

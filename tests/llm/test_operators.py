@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,41 @@ def test_passages_match_brute_force(spark, corpus, monkeypatch):
     assert repeated_passages.remove_repeated_passages(documents(spark, [])).count() == 0
 
 
+def test_phrases_cover_every_recurring_window(monkeypatch):
+    draw = np.random.default_rng(8)
+    for letters in ("a", "ab", "abcdefgh"):
+        # made-up texts that repeat themselves and share parts of different lengths
+        base = [" ".join(draw.choice(list(letters), 60)) for _ in range(3)]
+        texts = [base[k % 3][2 * a:2 * b] for k, (a, b) in enumerate(np.sort(draw.integers(0, 60, (40, 2))))]
+        ids = np.sort(draw.integers(0, 30, len(texts)))
+        windows = repeated_passages.document_windows(pa.array(texts), 13)
+        first, wanted = {}, []
+        split = [t.split() for t in texts]
+        for i, words in zip(ids.tolist(), split):
+            for k in range(len(words) - 12):
+                first.setdefault(tuple(words[k:k + 13]), i)
+        for i, words in zip(ids.tolist(), split):
+            gone = {p for k in range(len(words) - 12) if first[tuple(words[k:k + 13])] < i
+                    for p in range(k, k + 13)}
+            wanted += [p in gone for p in range(len(words))]
+        none = np.zeros(len(windows.distinct), bool)
+        assert repeated_passages.repeated_words(windows, none, ids).tolist() == wanted
+        assert any(wanted)
+    # the automaton is what finds the words
+    monkeypatch.setattr(repeated_passages, "compiled", lambda phrases: None)
+    assert not repeated_passages.repeated_words(windows, none, ids).any()
+
+
+def test_blocks_hold_about_equal_text(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 4000)
+    rows = [(i, "x" * (1000 if i < 20 else 10)) for i in range(400)] + [(None, "x" * 50)]
+    bounds, total = repeated_passages._block_bounds(documents(spark, rows))
+    assert total == 23850
+    held = np.bincount(np.searchsorted(bounds, [i for i, _ in rows[:-1]]), [len(t) for _, t in rows[:-1]])
+    # a range of ids, here about 9 documents, is never cut
+    assert len(held) >= 3 and held.max() <= 10000
+
+
 @pytest.fixture(scope="module")
 def vectors():
     draw = np.random.default_rng(2)
