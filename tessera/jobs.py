@@ -151,6 +151,10 @@ def auth_recent_calls_half_open(spark: SparkSession, root: str) -> DataFrame:
     return traffic.auth_recent_calls(_recent_calls_per_minute(spark, root), include_current=False)
 
 
+def auth_recent_calls_each_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.auth_recent_calls_each_quarter(auth_calls_per_minute(spark, root))
+
+
 def auth_error_rates(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return traffic.auth_error_rates(t.request_audit, t.client, t.tenant)

@@ -39,6 +39,8 @@ MEASURES = ["calls_quantity", "total_execution_time", "quantity_2xx", "total_2xx
 
 DEFAULT_AS_OF = dt.datetime(2025, 6, 18, 11, 0, 30, tzinfo=dt.timezone.utc)
 DEFAULT_PERIODS = (15, 30, 45)
+# Seconds of a quarter hour; no period may be shorter.
+QUARTER = 900
 
 
 # ---------------------------------------------------------------- latency
@@ -193,15 +195,32 @@ def auth_recent_calls(per_minute: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF,
     upper = (F.col(SLOT) <= F.lit(to_epoch)) if include_current else (F.col(SLOT) < F.lit(to_epoch))
     window = per_minute.filter((F.col(SLOT) >= F.lit(to_epoch - 60 * longest)) & upper)
     period = F.explode(F.array(*[F.lit(int(p)) for p in periods])).alias("period_length_minutes")
-    exploded = (window.select("*", period)
-                .filter(F.col(SLOT) >= F.lit(to_epoch) - F.col("period_length_minutes") * 60))
-    return (exploded.groupBy("consumer_name", "client_name", "period_length_minutes")
+    return _period_totals(window.select("*", period, F.lit(to_epoch).alias("to_epoch"))
+                          .filter(F.col(SLOT) >= F.lit(to_epoch) - F.col("period_length_minutes") * 60))
+
+
+def auth_recent_calls_each_quarter(per_minute: DataFrame,
+                                   periods: Sequence[int] = DEFAULT_PERIODS) -> DataFrame:
+    """The recent-calls report as of every full quarter hour that has calls in a period.
+
+    Each per-minute row is repeated for the few quarter hours whose periods
+    hold it, so calls near the end also appear in quarter hours still to come.
+    """
+    last = F.col(SLOT) + F.col("period_length_minutes") * 60
+    quarters = F.sequence(last - F.pmod(last, F.lit(QUARTER)), F.col(SLOT), F.lit(-QUARTER).cast("long"))
+    period = F.explode(F.array(*[F.lit(int(p)) for p in periods])).alias("period_length_minutes")
+    return _period_totals(per_minute.select("*", period).withColumn("to_epoch", F.explode(quarters)))
+
+
+def _period_totals(rows: DataFrame) -> DataFrame:
+    """Totals of per-minute rows by names, period and its last minute, ``to_epoch``."""
+    return (rows.groupBy("consumer_name", "client_name", "to_epoch", "period_length_minutes")
             .agg(*[F.sum(m).cast("long").alias(m) for m in MEASURES],
                  F.max("minute_slot").alias("last_minute_with_requests"))
             .select("consumer_name", "client_name", *MEASURES,
-                    F.timestamp_seconds(F.lit(to_epoch) - F.col("period_length_minutes") * 60)
+                    F.timestamp_seconds(F.col("to_epoch") - F.col("period_length_minutes") * 60)
                     .alias("from_ts"),
-                    F.timestamp_seconds(F.lit(to_epoch)).alias("to_ts"),
+                    F.timestamp_seconds("to_epoch").alias("to_ts"),
                     F.col("period_length_minutes").cast("int").alias("period_length_minutes"),
                     "last_minute_with_requests"))
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,6 +15,10 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from tessera.sources.schemas import schema
 
 
+# Footers that the driver has read at the same time.
+FOOTER_THREADS = 16
+
+
 class SchemaMismatch(ValueError):
     """Stored files disagree with the declared schema."""
 
@@ -53,24 +60,42 @@ def schema_differences(found: StructType, declared: StructType) -> list[str]:
     return diffs
 
 
+def _one_file_per_write(files: list[str]) -> list[str]:
+    """A file of each write: Spark names all files of a write ``part-<task>-<write>``."""
+    found = {}
+    for file in files:
+        name = os.path.basename(file)
+        found.setdefault(re.sub(r"^part-\d+-([0-9a-f-]{36}).*", r"\1", name) if name.startswith("part-")
+                         else file, file)
+    return list(found.values())
+
+
 def typed_scan(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     """Read Parquet files with a declared schema, failing on any disagreement.
 
     The stored schema is merged from the footers of all files, which Spark reads
     in a distributed job (no data is read).  An extra column or another type in
-    any file raises ``SchemaMismatch`` instead of being dropped or coerced, and so
-    does a column that no file has.  A column that only some files lack is NULL
-    there: the merged schema can't tell it from a complete one.
+    any file raises ``SchemaMismatch`` instead of being dropped or coerced.  The
+    merged schema can't show a column that only some files lack, so a table of
+    several writes has the footer of one file of each write compared as well.
     """
     try:
-        found = spark.read.option("mergeSchema", True).parquet(path).schema
+        merged = spark.read.option("mergeSchema", True).parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
         raise SchemaMismatch(f"{path}: files differ in the type of a column") from error
-    diffs = schema_differences(found, declared)
+    diffs = schema_differences(merged.schema, declared)
     if diffs:
         raise SchemaMismatch(f"{path}: " + "; ".join(diffs))
+    files = [unquote(f) for f in _one_file_per_write(merged.inputFiles())]
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTER_THREADS) as pool:
+            own = pool.map(lambda f: spark.read.option("basePath", path).parquet(f).schema, files)
+            for file, found in zip(files, own):
+                diffs = schema_differences(found, declared)
+                if diffs:
+                    raise SchemaMismatch(f"{file}: " + "; ".join(diffs))
     return spark.read.schema(declared).parquet(path)
 
 

@@ -11,6 +11,7 @@ any point resumes from its checkpoint without losing or repeating rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tessera.operators import entities
 from tessera.operators.inputs import AUTH_SERVICE, client_names, valid_end
-from tessera.operators.traffic import MEASURES, SLOT, call_measures
+from tessera.operators.traffic import MEASURES, SLOT, auth_recent_calls_each_quarter, call_measures
 from tessera.plans.buckets import BUCKET, BUCKETS, buckets_of, read_buckets, replace_buckets, with_bucket
 from tessera.plans.incremental import VersionedStore
 from tessera.sources import request_audit, token_audit
@@ -183,34 +184,83 @@ def auth_calls_stream(spark: SparkSession, source: str, client: DataFrame, tenan
     late it arrives.  The watermark on the start of calls, ``lateness`` behind
     the newest, is part of the stream's progress and drops nothing.
     """
-    start = F.timestamp_millis(F.col("timestamp") - F.col("execution_time_ms"))
-    calls = (valid_end(file_stream(spark, source, schema("request_audit"), max_files_per_trigger)
-                       .filter(F.col("service") == AUTH_SERVICE))
-             .withColumn("start_time", start).withWatermark("start_time", lateness))
-    spans, counts = os.path.join(store, "spans"), os.path.join(store, "counts")
+    calls = _call_stream(spark, source, lateness, max_files_per_trigger)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        days = batch.withColumn("event_day", F.to_date("start_time"))
-        new = _unseen(days, batch_id, spans, ["span_id"]).checkpoint()
-        minutes = (new.join(client_names(client, tenant), "client_id")
-                   .groupBy(F.unix_seconds(F.date_trunc("minute", "start_time")).alias(SLOT),
-                            "consumer_name", "client_name")
-                   .agg(*call_measures(F.col("http_response_status"), F.col("execution_time_ms"))))
-        minutes.write.mode("overwrite").parquet(os.path.join(counts, f"batch_id={batch_id}"))
-        _store_batch(new.select("span_id", "event_day"), batch_id, spans)
+        _store_calls(batch, batch_id, client, tenant, store)
 
     return _start(calls.writeStream.foreachBatch(store_batch), checkpoint, processing_time)
 
 
-def stored_auth_calls(spark: SparkSession, store: str) -> DataFrame:
-    """Totals per (minute, consumer name, client name) over all batches of the stream."""
+def _call_stream(spark: SparkSession, source: str, lateness: str, max_files_per_trigger: int) -> DataFrame:
+    """Authorization calls as they arrive, with ``start_time``."""
+    start = F.timestamp_millis(F.col("timestamp") - F.col("execution_time_ms"))
+    return (valid_end(file_stream(spark, source, schema("request_audit"), max_files_per_trigger)
+                      .filter(F.col("service") == AUTH_SERVICE))
+            .withColumn("start_time", start).withWatermark("start_time", lateness))
+
+
+def _store_calls(batch: DataFrame, batch_id: int, client: DataFrame, tenant: DataFrame, store: str) -> list[dt.date]:
+    """Store a batch's new spans and their counts per minute by day; returns the days."""
+    spans, counts = os.path.join(store, "spans"), os.path.join(store, "counts")
+    days = batch.withColumn("event_day", F.to_date("start_time"))
+    new = _unseen(days, batch_id, spans, ["span_id"]).checkpoint()
+    minutes = (new.join(client_names(client, tenant), "client_id")
+               .groupBy("event_day", F.unix_seconds(F.date_trunc("minute", "start_time")).alias(SLOT),
+                        "consumer_name", "client_name")
+               .agg(*call_measures(F.col("http_response_status"), F.col("execution_time_ms"))))
+    _store_batch(minutes, batch_id, counts)
+    _store_batch(new.select("span_id", "event_day"), batch_id, spans)
+    return [r.event_day for r in new.select("event_day").distinct().collect()]
+
+
+def stored_auth_calls(spark: SparkSession, store: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Totals per (minute, consumer name, client name) over all batches, of some days or all."""
     declared = ", ".join([f"{SLOT} bigint, consumer_name string, client_name string",
                           *(f"{m} bigint" for m in MEASURES)])
     try:
         rows = spark.read.parquet(os.path.join(store, "counts"))
     except AnalysisException:
-        rows = spark.createDataFrame([], declared)
+        rows, days = spark.createDataFrame([], declared), None
+    if days is not None:
+        rows = rows.where(F.col("event_day").isin(days))
     return (rows.groupBy(SLOT, "consumer_name", "client_name")
             .agg(*(F.sum(m).cast("long").alias(m) for m in MEASURES))
             .select(SLOT, F.timestamp_seconds(F.col(SLOT)).alias("minute_slot"),
                     "consumer_name", "client_name", *MEASURES))
+
+
+def auth_recent_calls_stream(spark: SparkSession, source: str, client: DataFrame, tenant: DataFrame,
+                             store: str, checkpoint: str, lateness: str = "48 hours",
+                             max_files_per_trigger: int = 1,
+                             processing_time: str | None = None) -> StreamingQuery:
+    """Keep the recent-calls report of every full quarter hour current.
+
+    A batch adds its new calls to the stored minutes and computes the report again
+    for the days that they reach, which corrects periods stored before a late call came.
+    Only those days and the ones before them are read, and only those days are replaced.
+    """
+    calls = _call_stream(spark, source, lateness, max_files_per_trigger)
+    report = os.path.join(store, "recent")
+    day = dt.timedelta(days=1)
+
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        found = _store_calls(batch, batch_id, client, tenant, store)
+        # a call late in the evening also counts after midnight
+        reached = sorted({d for day_of_call in found for d in (day_of_call, day_of_call + day)})
+        read = sorted({d for r in reached for d in (r - day, r)})
+        minutes = stored_auth_calls(batch.sparkSession, store, read)
+        (auth_recent_calls_each_quarter(minutes).withColumn("to_day", F.to_date("to_ts"))
+         .where(F.col("to_day").isin(reached)).hint("rebalance", "to_day")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("to_day").parquet(report))
+
+    return _start(calls.writeStream.foreachBatch(store_batch), checkpoint, processing_time)
+
+
+def stored_recent_calls(spark: SparkSession, store: str) -> DataFrame:
+    """The recent-calls report of every quarter hour as last computed by the stream."""
+    try:
+        return spark.read.parquet(os.path.join(store, "recent")).drop("to_day")
+    except AnalysisException:
+        return auth_recent_calls_each_quarter(stored_auth_calls(spark, store)).limit(0)

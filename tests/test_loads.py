@@ -108,6 +108,21 @@ def test_typed_scan_checks_every_file(spark, sf001, scratch_dir, column, value):
             typed_scan(spark, path, schema("purpose_version"))
 
 
+def test_typed_scan_finds_a_column_that_one_file_lacks(spark, sf001, scratch_dir):
+    good = read_table(spark, sf001, "purpose_version").limit(5)
+    good.write.partitionBy("state").parquet(f"{scratch_dir}/whole")
+    good.write.mode("append").partitionBy("state").parquet(f"{scratch_dir}/whole")
+    moved = [*(c for c in good.columns if c != "state"), "state"]
+    declared = good.select(moved).schema
+    assert typed_scan(spark, f"{scratch_dir}/whole", declared).count() == 10
+    for k, files in enumerate([(good, good.drop("state")), (good.drop("state"), good)]):
+        path = f"{scratch_dir}/{k}"
+        for part in files:
+            part.write.mode("append").parquet(path)
+        with pytest.raises(SchemaMismatch):
+            typed_scan(spark, path, schema("purpose_version"))
+
+
 def test_typed_scan_reads_declared_schema(spark, sf001):
     df = read_table(spark, sf001, "purpose_version")
     assert df.schema.simpleString() == schema("purpose_version").simpleString()
