@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.functions import utc_date_of_ms
 from tessera.operators import adoption, capacity, checks, edge, entities, grants, quality, traffic
-from tessera.plans import catalogue, daily_tokens, incremental, lineage, maintenance, refresh
+from tessera.plans import catalogue, daily_tokens, incremental, lineage, maintenance, refresh, warehouse
 from tessera.session import run_dir, shared_dir
 from tessera.sources import archive, request_audit, token_audit
 from tessera.sources.scan import Tables, read_table
@@ -406,6 +406,10 @@ def report_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh.refresh_all(spark, Tables(spark, root), run_dir(spark, "reports"))
 
 
+def warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.run_warehouse(spark, Tables(spark, root), run_dir(spark, "warehouse"))
+
+
 def _stored_unused_services(spark: SparkSession, t: Tables) -> str:
     path = run_dir(spark, "unused-services")
     incremental.store_unused_services(path, adoption.unused_services_by_producer(
