@@ -18,6 +18,7 @@ most pairs that share a passage and no more before their texts are fetched.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -146,8 +147,9 @@ def _agree(x: str, y: str) -> Column:
     Sizes and parity maps rule out no link: sets of a and b shingles that share
     the least percentage p differ in at most (a + b) * (100 - p) / (100 + p).
     """
-    apart = F.zip_with(f"{x}.parity", f"{y}.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    bits = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
+    # written out word by word, as Spark compiles this but no function over arrays
+    bits = sum((F.bit_count(F.col(f"{x}.parity")[k].bitwiseXOR(F.col(f"{y}.parity")[k]))
+                for k in range(PACKED)), F.lit(0))
     a, b = F.col(f"{x}.n_shingles"), F.col(f"{y}.n_shingles")
     sizes = F.least(a, b) * 100 >= F.greatest(a, b) * LEAST_PERCENT
     return sizes & (bits * (100 + LEAST_PERCENT) <= (a + b) * (100 - LEAST_PERCENT))
@@ -226,10 +228,18 @@ def _mixed_buckets(entries: DataFrame, groups: DataFrame, reps: DataFrame) -> Da
 
 
 def _all_apart(apart: DataFrame) -> DataFrame:
-    """All pairs of members whose groups differ and whose sketches agree."""
-    other = apart.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("other"),
-                         F.col("sketch").alias("y"))
-    return (apart.withColumnRenamed("doc_id", "a").join(other, "bucket")
+    """All pairs of members whose groups differ and whose sketches agree.
+
+    Linked sets are of the same class of sizes or of neighbouring ones, so only those
+    classes of a bucket meet.
+    """
+    # a little wider than the sizes of linked sets can differ, for the sake of rounding
+    width = math.log(100 / LEAST_PERCENT) * 1.01
+    sized = apart.withColumn("sizes", F.floor(F.log("sketch.n_shingles") / width))
+    other = sized.select("bucket", F.col("doc_id").alias("b"), F.col("group").alias("other"),
+                         F.col("sketch").alias("y"),
+                         F.explode(F.sequence(F.col("sizes") - 1, F.col("sizes") + 1)).alias("sizes"))
+    return (sized.withColumnRenamed("doc_id", "a").join(other, ["bucket", "sizes"])
             .where(F.col("group") < F.col("other")).where(_agree("sketch", "y")).select("a", "b"))
 
 
