@@ -5,13 +5,13 @@ validated, repeated messages are dropped (also against what is already
 stored), each message is routed to one table and invalid ones go to a
 quarantine table with a reason.  Tables are partitioned by the UTC day of the
 message timestamp; because a repeated message carries the same timestamp, the
-search for already-stored messages joins on the day too and Spark's dynamic
-partition pruning reads only the batch's days.
+search for already-stored messages reads only the batch's days.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +47,8 @@ STORED_COLUMNS = MESSAGE_COLUMNS + ["timestamp_tz"]
 QUARANTINE = "rejects"
 AUDIT = "audit"
 PARTITION = "day"
+# Names the load that stored a row.
+LOAD = "load_id"
 KEY = ["span_id", "phase"]
 
 
@@ -69,23 +71,16 @@ def route() -> Column:
             .otherwise(F.lit("end")))
 
 
-def classify(messages: DataFrame) -> DataFrame:
-    """Distinct messages with ``reason`` (NULL when valid) and ``target`` (when valid)."""
-    distinct = messages.select(*MESSAGE_COLUMNS).dropDuplicates(KEY)
-    reason = reject_reason()
-    return distinct.select(F.when(reason.isNull(), route()).alias("target"), *MESSAGE_COLUMNS,
-                           reason.alias("reason"))
-
-
 def routed_messages(messages: DataFrame) -> DataFrame:
     """Valid distinct messages with their target table and ``timestamp_tz``."""
-    return (classify(messages).filter(F.col("reason").isNull())
-            .select("target", *MESSAGE_COLUMNS, ms_to_timestamp("timestamp").alias("timestamp_tz")))
+    return (messages.select(*MESSAGE_COLUMNS).filter(reject_reason().isNull()).dropDuplicates(KEY)
+            .select(route().alias("target"), *MESSAGE_COLUMNS, ms_to_timestamp("timestamp").alias("timestamp_tz")))
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
     """Distinct invalid messages with the reason of the first failing rule."""
-    return classify(messages).filter(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason")
+    return (messages.select(*MESSAGE_COLUMNS, reject_reason().alias("reason")).filter(F.col("reason").isNotNull())
+            .dropDuplicates(KEY))
 
 
 def table_rows(routed: DataFrame, target: str) -> DataFrame:
@@ -96,8 +91,8 @@ def table_rows(routed: DataFrame, target: str) -> DataFrame:
 def stored_schema(target: str) -> StructType:
     """Declared schema of a stored audit table (partition column last) or of the rejects."""
     types = dict(f.split(" ") for f in REQUEST_AUDIT_COLUMNS.split(", "))
-    types.update(timestamp_tz="timestamp", reason="string")
-    cols = STORED_COLUMNS + [PARTITION] if target in TABLE_COLUMNS else MESSAGE_COLUMNS + ["reason"]
+    types.update({"timestamp_tz": "timestamp", "reason": "string", LOAD: "string"})
+    cols = STORED_COLUMNS + [LOAD, PARTITION] if target in TABLE_COLUMNS else MESSAGE_COLUMNS + ["reason"]
     ddl = ", ".join(f"`{c}` {'date' if c == PARTITION else types[c]}" for c in cols)
     return StructType.fromDDL(ddl)
 
@@ -119,42 +114,41 @@ def table_path(store: str, target: str) -> str:
     return os.path.join(store, AUDIT, f"target={target}")
 
 
-def stored_keys(spark: SparkSession, store: str) -> DataFrame | None:
-    """(day, span_id, phase) of every message already in the four tables."""
-    df = _read_or_none(spark, os.path.join(store, AUDIT), _tables_schema())
-    return None if df is None else df.select(PARTITION, *KEY)
+def stored_messages(spark: SparkSession, store: str) -> DataFrame | None:
+    """Every message in the four tables, with its target table, load and day."""
+    return _read_or_none(spark, os.path.join(store, AUDIT), _tables_schema())
 
 
 def load_request_audit(spark: SparkSession, messages: DataFrame, store: str) -> DataFrame:
     """Append one batch of messages to the audit tables under ``store``.
 
     Returns the rows this batch added (target, message columns, timestamp_tz).
-    The batch is deduplicated and classified once; the messages not yet
-    stored (valid ones already stored are removed, rejects are kept) are
-    checkpointed reliably to the shared folder, and both writes read that
-    copy: the four tables in one job partitioned by table and day, the
-    rejects in another.  A rerun after a failure skips what was written.
+    The valid messages that aren't stored yet go to the four tables in one job
+    partitioned by table and day, the rejects to their own table in another.
+    The rows of a table and day are gathered before they are written, so a
+    batch adds few files however many tasks it has.  A rerun after a failure
+    skips what was written.
     """
-    classified = (classify(messages)
-                  .withColumn("timestamp_tz", ms_to_timestamp("timestamp"))
-                  .withColumn(PARTITION, utc_date_of_ms("timestamp")))
-    known = stored_keys(spark, store)
+    day = utc_date_of_ms("timestamp").alias(PARTITION)
+    new = routed_messages(messages)
+    known = stored_messages(spark, store)
     if known is not None:
-        days = [r[0] for r in classified.select(PARTITION).distinct().collect()]
-        known = known.where(F.col(PARTITION).isin([d for d in days if d is not None]))
-        classified = classified.join(known, [PARTITION] + KEY, "left_anti")
-    staged = classified.checkpoint(eager=True)
-    new = staged.filter(F.col("reason").isNull())
-    (new.select("target", *STORED_COLUMNS, PARTITION)
+        days = [r[0] for r in messages.filter(reject_reason().isNull()).select(day).distinct().collect()]
+        new = new.join(known.where(F.col(PARTITION).isin(days)).select(*KEY), KEY, "left_anti")
+    load = uuid.uuid4().hex
+    (new.select("target", *STORED_COLUMNS, F.lit(load).alias(LOAD), day).hint("rebalance", "target", PARTITION)
      .write.mode("append").partitionBy("target", PARTITION).parquet(os.path.join(store, AUDIT)))
-    rejects = staged.filter(F.col("reason").isNotNull()).select(*MESSAGE_COLUMNS, "reason")
+    rejects = rejected_messages(messages)
     old = _read_or_none(spark, os.path.join(store, QUARANTINE), stored_schema(QUARANTINE))
     if old is not None:
         seen = old.select(*[F.col(c).alias(f"seen_{c}") for c in KEY + ["reason"]])
         same = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in KEY + ["reason"]]
         rejects = rejects.join(seen, same[0] & same[1] & same[2], "left_anti")
     rejects.write.mode("append").parquet(os.path.join(store, QUARANTINE))
-    return new.select("target", *STORED_COLUMNS)
+    added = stored_messages(spark, store)
+    if added is None:
+        added = spark.createDataFrame([], _tables_schema())
+    return added.where(F.col(LOAD) == load).select("target", *STORED_COLUMNS)
 
 
 def read_audit_table(spark: SparkSession, store: str, target: str) -> DataFrame:
@@ -175,15 +169,7 @@ def read_rejects(spark: SparkSession, store: str) -> DataFrame:
 
 def read_loaded(spark: SparkSession, store: str) -> DataFrame:
     """Every stored message with its target table and all message columns."""
-    parts = [request_audit_part(spark, store, t) for t in TARGETS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def request_audit_part(spark: SparkSession, store: str, target: str) -> DataFrame:
-    df = _read_or_none(spark, table_path(store, target), stored_schema(target))
+    df = stored_messages(spark, store)
     if df is None:
-        df = spark.createDataFrame([], stored_schema(target))
-    return df.select(F.lit(target).alias("target"), *STORED_COLUMNS)
+        df = spark.createDataFrame([], _tables_schema())
+    return df.select("target", *STORED_COLUMNS)

@@ -172,3 +172,33 @@ def test_token_load_completes_after_a_stop_between_tables(spark, odd, scratch_di
                   for n in ("token", "client_assertion", "dpop")}
         wanted = wanted or counts
         assert counts == wanted and counts["dpop"] > 0
+
+
+@pytest.fixture
+def uneven_tasks(spark):
+    """Keeps small shuffles in as many tasks as large ones have."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def files_of_days(path: str) -> list[int]:
+    """How many files each folder of a partitioned table has."""
+    found = [sum(f.endswith(".parquet") for f in files) for _, _, files in os.walk(path)]
+    return [n for n in found if n]
+
+
+DAY_MS = 86_400_000
+
+
+def test_request_load_writes_one_file_for_each_table_and_day(spark, scratch_dir, uneven_tasks):
+    base = spark.createDataFrame([], schema("request_audit"))
+    made = {"span_id": "concat('s', id)", "phase": "'BEGIN_REQUEST'", "timestamp": f"id % 3 * {DAY_MS}"}
+    messages = spark.range(300).selectExpr(*[f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) {f.name}"
+                                             for f in base.schema])
+    for loads in (1, 2):
+        batch = messages.withColumn("span_id", F.concat("span_id", F.lit(f"-{loads}")))
+        added = request_audit.load_request_audit(spark, batch.union(batch), scratch_dir)
+        assert added.count() == 300
+        assert files_of_days(os.path.join(scratch_dir, request_audit.AUDIT)) == [loads] * 3
