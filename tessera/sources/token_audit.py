@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tessera.functions import ms_to_timestamp, utc_date_of_ms
+from tessera.session import run_dir
 from tessera.sources.schemas import TOKEN_TOP_COLUMNS, schema
 
 TOP_COLUMNS = [c.split(" ")[0] for c in TOKEN_TOP_COLUMNS.split(", ")]
@@ -73,10 +74,10 @@ def earliest_deliveries(records: DataFrame) -> DataFrame:
     """Valid records, one per ``jwt_id``, taken from the smallest ``origin_file_reference``."""
     valid = records.filter(reject_reason().isNull())
     payload = F.struct(*[F.col(c) for c in TOP_COLUMNS + ["client_assertion", "dpop",
-                                                          "origin_file_reference"]])
+                                                          "origin_file_reference"] if c != "jwt_id"])
     return (valid.groupBy("jwt_id")
             .agg(F.min_by(payload, _file()).alias("r"))
-            .select("r.*"))
+            .select("jwt_id", "r.*"))
 
 
 def token_rows(tokens: DataFrame) -> DataFrame:
@@ -164,6 +165,20 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _stored_files(spark: SparkSession, store: str, days: list) -> DataFrame | None:
+    """``known`` tokens of some issue days, with the earliest file that each table has them from."""
+    found = None
+    for name in TABLES:
+        stored = _read(spark, os.path.join(store, name))
+        if stored is not None:
+            rows = stored.where(F.col(PARTITION).isin(days)).select(
+                F.col(TOKEN_KEY[name]).alias("known"), *[(_file() if t == name else F.lit(None).cast("string"))
+                                                         .alias(f"{t}_file") for t in TABLES])
+            found = rows if found is None else found.union(rows)
+    return None if found is None else found.groupBy("known").agg(
+        *[F.min(f"{t}_file").alias(f"{t}_file") for t in TABLES])
+
+
 def load_token_audit(spark: SparkSession, records: DataFrame, store: str) -> DataFrame:
     """Append a batch of token records to the three tables under ``store``.
 
@@ -171,32 +186,33 @@ def load_token_audit(spark: SparkSession, records: DataFrame, store: str) -> Dat
     from a later delivery file; ``read_table`` returns each token from its
     earliest file.  As every table is checked by itself, a load that was stopped
     between two tables completes them when it runs again.  Only the stored issue
-    days that the batch touches are searched.  Returns the token rows this batch
-    added.
+    days that the batch touches are searched, once for all tables.  The tokens
+    that any table lacks are then stored by day in the shared folder, from where
+    the tables take them.  Returns the token rows this batch added.
     """
-    tokens = (earliest_deliveries(records).withColumn(PARTITION, utc_date_of_ms("issued_at"))
-              .checkpoint(eager=True))
-    days = [r[0] for r in tokens.select(PARTITION).distinct().collect()]
-    added = tokens
-    writers = {"client_assertion": assertion_rows, "dpop": dpop_rows, "token": token_rows}
-    for name, rows in writers.items():
-        new = tokens
-        stored = _read(spark, os.path.join(store, name))
-        if stored is not None:
-            known = stored.where(F.col(PARTITION).isin(days)).select(
-                F.col(TOKEN_KEY[name]).alias("known"), _file().alias("known_file"))
-            new = tokens.join(known, (F.col("jwt_id") == F.col("known")) & (F.col("known_file") <= _file()),
-                              "left_anti").checkpoint(eager=True)
-        (rows(new).withColumn(PARTITION, utc_date_of_ms("issued_at" if name == "token"
-                                                        else "generated_token_issued_at"))
+    tokens, day = earliest_deliveries(records), utc_date_of_ms("issued_at").alias(PARTITION)
+    days = [r[0] for r in records.filter(reject_reason().isNull()).select(day).distinct().collect()]
+    known = _stored_files(spark, store, days)
+    lacks = {name: F.lit(True) for name in TABLES}
+    if known is not None:
+        tokens = tokens.join(known, F.col("jwt_id") == F.col("known"), "left")
+        lacks = {name: F.coalesce(F.col(f"{name}_file") > _file(), F.lit(True)) for name in TABLES}
+    lacks["dpop"] &= F.col("dpop").isNotNull()
+    staged = run_dir(spark, "new-tokens")
+    (tokens.select(*records.columns, *[lacks[name].alias(f"{name}_lacks") for name in TABLES], day)
+     .where(" or ".join(f"{name}_lacks" for name in TABLES)).hint("rebalance", PARTITION)
+     .sortWithinPartitions(PARTITION).write.parquet(staged))
+    new = spark.read.parquet(staged)
+    for name, rows in {"client_assertion": assertion_rows, "dpop": dpop_rows, "token": token_rows}.items():
+        issued = "issued_at" if name == "token" else "generated_token_issued_at"
+        (rows(new.where(f"{name}_lacks")).withColumn(PARTITION, utc_date_of_ms(issued))
          .write.mode("append").partitionBy(PARTITION).parquet(os.path.join(store, name)))
-        added = new
     rejects = rejected_records(records)
     old = _read(spark, os.path.join(store, QUARANTINE))
     if old is not None:
         rejects = rejects.exceptAll(old.select(*rejects.columns))
     rejects.write.mode("append").parquet(os.path.join(store, QUARANTINE))
-    return token_rows(added)
+    return token_rows(new.where("token_lacks"))
 
 
 def read_table(spark: SparkSession, store: str, name: str) -> DataFrame:

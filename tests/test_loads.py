@@ -202,3 +202,18 @@ def test_request_load_writes_one_file_for_each_table_and_day(spark, scratch_dir,
         added = request_audit.load_request_audit(spark, batch.union(batch), scratch_dir)
         assert added.count() == 300
         assert files_of_days(os.path.join(scratch_dir, request_audit.AUDIT)) == [loads] * 3
+
+
+def test_token_load_writes_one_file_for_each_table_and_day(spark, scratch_dir, uneven_tasks):
+    base = spark.createDataFrame([], schema("token_audit"))
+    made = {"jwt_id": "concat('t', id)", "issued_at": f"id % 3 * {DAY_MS}",
+            **{c: "'x'" for c in ("client_id", "agreement_id", "eservice_id", "purpose_version_id")}}
+    parts = base.schema["client_assertion"].dataType.fields
+    made["client_assertion"] = "named_struct({})".format(
+        ", ".join(f"'{f.name}', cast(null as {f.dataType.simpleString()})" for f in parts))
+    records = spark.range(300).selectExpr(*[f"cast({made.get(f.name, 'null')} as {f.dataType.simpleString()}) {f.name}"
+                                            for f in base.schema])
+    assert token_audit.load_token_audit(spark, records.union(records), scratch_dir).count() == 300
+    assert token_audit.load_token_audit(spark, records, scratch_dir).count() == 0
+    for name in ("token", "client_assertion"):
+        assert files_of_days(os.path.join(scratch_dir, name)) == [1] * 3
