@@ -54,4 +54,4 @@ def run_warehouse(spark: SparkSession, arrived, store: str) -> DataFrame:
     current = SimpleNamespace(**{name: getattr(arrived, name) for name in ENTITIES}, agreement=agreements,
                               request_audit=request_audit.read_loaded(spark, at(REQUESTS)),
                               token_audit=stored["token_audit_ingest"])
-    return counts.union(refresh.refresh_all(spark, current, at(REPORTS)))
+    return counts.union(refresh.refresh_all(spark, current, at(REPORTS), distinct=True))

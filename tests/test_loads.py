@@ -217,3 +217,11 @@ def test_token_load_writes_one_file_for_each_table_and_day(spark, scratch_dir, u
     assert token_audit.load_token_audit(spark, records, scratch_dir).count() == 0
     for name in ("token", "client_assertion"):
         assert files_of_days(os.path.join(scratch_dir, name)) == [1] * 3
+
+
+def test_facts_without_copies_are_not_stored_again(spark, sf001, scratch_dir):
+    from tessera.plans import refresh
+    tables = Tables(spark, sf001)
+    shared = refresh.shared_inputs(spark, tables, scratch_dir, distinct=True)
+    assert os.listdir(scratch_dir) == ["token_audit"]
+    assert shared["request_audit"].count() == tables.request_audit.count()
